@@ -144,13 +144,15 @@ def table_line(*cells: Column | str) -> Column:
     return F.concat(F.lit("| "), F.concat_ws(" | ", *parts), F.lit(" |"))
 
 
-def _fold(values: pd.Series) -> pd.Series:
-    return values.map(
-        lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower()
-    )
-
-
 def fold_name(name: Column | str) -> Column:
     """A name's folded form: Unicode NFC, surrounding white space removed,
-    lower case. Used to find names that differ only in those respects."""
-    return F.pandas_udf(_fold, T.StringType())(_col(name))
+    lower case. Used to find names that differ only in those respects.
+
+    The function is defined here, not at module level, so that it is
+    shipped to the Python workers by value and needs no installed package.
+    """
+
+    def fold(values: pd.Series) -> pd.Series:
+        return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+
+    return F.pandas_udf(fold, T.StringType())(_col(name))
