@@ -86,6 +86,14 @@ def top_cities(h: History, k: int = 20) -> DataFrame:
     return top_k(counts, [F.col("n").desc(), F.col("name").desc()], k).select("rank", "name", "n")
 
 
+def venue_ranking(h: History, k: int = 20) -> DataFrame:
+    """The k venues with most concert rows (placeholders included); ties by
+    city name, venue name (both descending), then venue id."""
+    counts = concerts_per_venue(h).join(venue_places(h), "venueid")
+    order = [F.col("n").desc(), F.col("city").desc(), F.col("venue").desc(), F.col("venueid").asc()]
+    return top_k(counts, order, k).select("rank", "venue", "city", F.col("n").cast("bigint"))
+
+
 def band_mention_counts(h: History) -> DataFrame:
     """Mentions per known band id: every list element, repeats included."""
     mentions = h.concert.select(F.explode("otherbands").alias("band_id"))

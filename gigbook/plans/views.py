@@ -31,6 +31,10 @@ def city_counts_at(spark: SparkSession, folder: str) -> DataFrame:
     return reports.city_counts(History.read(spark, folder))
 
 
+def venue_ranking_at(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.venue_ranking(History.read(spark, folder))
+
+
 def held_count_at(spark: SparkSession, folder: str) -> DataFrame:
     return reports.held_count(History.read(spark, folder))
 
