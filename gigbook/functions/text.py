@@ -84,13 +84,18 @@ def split_list(text: Column | str) -> Column:
     quotes gives one empty name.
     """
     t = _col(text)
-    unquoted = F.regexp_replace(t, '"', "")
+    # Each step below is evaluated once per row: the branch conditions look
+    # only at the raw text, so no intermediate result is computed twice.
+    unquoted = F.replace(t, F.lit('"'), F.lit(""))
     trimmed = F.regexp_replace(unquoted, r"\s*,[\s,]*\z", "")
+    # Collapse each separator to a bare comma with a literal (compiled once)
+    # pattern, then split on the single character, which needs no regex.
+    separated = F.regexp_replace(trimmed, r"\s*,\s*", ",")
     return (
         F.when(t.isNull() | (t == F.lit("")), F.lit(None).cast("array<string>"))
-        .when(unquoted == F.lit(""), F.array(F.lit("")))
-        .when(trimmed == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, r"\s*,\s*", -1))
+        # Nothing but quotes, white space and at least one comma: no item.
+        .when(t.rlike(r'\A[\s"]*,[\s,"]*\z'), F.array().cast("array<string>"))
+        .otherwise(F.split(separated, ",", -1))
     )
 
 

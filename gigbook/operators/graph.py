@@ -1,8 +1,8 @@
 """Graph walks over DataFrames of edges.
 
 Both walks are iterative: every round is a join and an aggregation, and
-the result of a round is checkpointed to the shared checkpoint folder so
-the plan does not grow with the number of rounds.
+the result of a round is written to the shared work folder and read back,
+so the plan does not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigbook.session import checkpoint_dir
+from gigbook.session import fresh_work_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a round's result to the shared work folder and read it back."""
+    path = fresh_work_dir(df.sparkSession, "graph-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

@@ -23,7 +23,10 @@ ERRORS = ("too few fields", "bad date", "bad price", "price overflow", "too long
 
 def _too_long(fields: DataFrame) -> Column:
     venue = fx.fill_placeholder("venue", "city")
-    band_too_long = F.exists(fx.split_list("bands_text"), lambda b: F.length(b) > schema.MAX_NAME_LENGTH)
+    # Only a field longer than the limit can hold a name over it; the list
+    # is split for those rows alone (``&`` evaluates its right side lazily).
+    band_too_long = (F.length("bands_text") > schema.MAX_NAME_LENGTH) & F.exists(
+        fx.split_list("bands_text"), lambda b: F.length(b) > schema.MAX_NAME_LENGTH)
     return (
         (F.length("city") > schema.MAX_NAME_LENGTH)
         | (F.length(venue) > schema.MAX_NAME_LENGTH)

@@ -28,7 +28,7 @@ from gigbook.operators.dimensions import new_members, next_id, resolve
 from gigbook.operators.ordering import number_rows, range_bucket
 from gigbook.plans.cleaning import first_error, type_rows, valid_prefix, with_errors
 from gigbook.plans.tables import History
-from gigbook.session import checkpoint_dir
+from gigbook.session import fresh_work_dir
 from gigbook.sources.store import TableStore
 
 QUARANTINE = T.StructType([
@@ -51,43 +51,61 @@ class LoadPlan:
         return {"city": self.city, "venue": self.venue, "band": self.band, "concert": self.concert}
 
 
-def plan_load(rows: DataFrame, h: History) -> LoadPlan:
-    """New dimension rows and concert rows for typed log ``rows``.
+class LoadPlanner:
+    """The new rows of each table for typed log ``rows`` against history ``h``.
 
-    ``rows`` has the columns of ``type_rows``. Venue keys are resolved on
-    the distinct (city, venue) pairs of the batch, a dimension-sized table,
-    so the fact rows need one join for their venue id; band names go through
-    one explode, one lookup and one regrouping by line.
+    Each table's new rows depend only on ``rows``, ``h`` and the new rows
+    of its parents, which are passed in; so a writer can materialise the
+    cities before computing the venues, and so on, without recomputing.
+    Venue keys are resolved on the distinct (city, venue) pairs of the
+    batch, a dimension-sized table, so fact rows need one join for their
+    venue id; band names go through one explode, one lookup and one
+    regrouping by line.
     """
-    pairs = rows.groupBy("city", "venue").agg(F.min("line_no").alias("line_no"))
-
-    city_mentions = pairs.select(F.col("city").alias("name"), "line_no")
-    new_city = new_members(city_mentions, h.city, ["name"], ["line_no"], next_id(h.city))
-    pairs_c = resolve(pairs.withColumnRenamed("city", "name"), h.city, new_city, ["name"], "cityid") \
-        .withColumnRenamed("name", "city")
-
-    venue_mentions = pairs_c.select(F.col("venue").alias("name"), "cityid", "line_no")
-    new_venue = new_members(venue_mentions, h.venue, ["name", "cityid"], ["line_no"], next_id(h.venue))
-    pair_ids = resolve(pairs_c.withColumnRenamed("venue", "name"), h.venue, new_venue,
-                       ["name", "cityid"], "venueid").select("city", F.col("name").alias("venue"), "venueid")
-
-    items = rows.select("line_no", F.posexplode("bands").alias("pos", "name"))
-    new_band = new_members(items, h.band, ["name"], ["line_no", "pos"], next_id(h.band))
-    item_ids = resolve(items, h.band, new_band, ["name"], "band_id")
-    lists = gather_by_position(item_ids, "line_no", "pos", "band_id", "otherbands")
-
-    facts = rows.join(pair_ids, ["city", "venue"]).join(lists, "line_no", "left")
-    numbered = number_rows(facts, [F.col("line_no")], [range_bucket("line_no")], "id", next_id(h.concert))
-    concert = numbered.select(
-        "id", "dateofconcert", "dateformat", "venueid", "otherbands", "canceled",
-        "price_boxoffice", "price_preselling", F.lit(schema.DEFAULT_CURRENCY).alias("currency"),
-    )
-    return LoadPlan(
-        city=new_city.select("id", "name", F.lit(schema.DEFAULT_COUNTRY).alias("country")),
-        venue=new_venue.select("id", "name", "cityid"),
-        band=new_band.select("id", "name"),
-        concert=concert,
-    )
+
+    def __init__(self, rows: DataFrame, h: History):
+        self.rows, self.h = rows, h
+        self.pairs = rows.groupBy("city", "venue").agg(F.min("line_no").alias("line_no"))
+        self.items = rows.select("line_no", F.posexplode("bands").alias("pos", "name"))
+
+    def cities(self) -> DataFrame:
+        mentions = self.pairs.select(F.col("city").alias("name"), "line_no")
+        new = new_members(mentions, self.h.city, ["name"], ["line_no"], next_id(self.h.city))
+        return new.select("id", "name", F.lit(schema.DEFAULT_COUNTRY).alias("country"))
+
+    def _pairs_with_city(self, new_city: DataFrame) -> DataFrame:
+        return resolve(self.pairs.withColumnRenamed("city", "name"), self.h.city, new_city, ["name"], "cityid") \
+            .withColumnRenamed("name", "city")
+
+    def venues(self, new_city: DataFrame) -> DataFrame:
+        mentions = self._pairs_with_city(new_city).select(F.col("venue").alias("name"), "cityid", "line_no")
+        new = new_members(mentions, self.h.venue, ["name", "cityid"], ["line_no"], next_id(self.h.venue))
+        return new.select("id", "name", "cityid")
+
+    def bands(self) -> DataFrame:
+        new = new_members(self.items, self.h.band, ["name"], ["line_no", "pos"], next_id(self.h.band))
+        return new.select("id", "name")
+
+    def concerts(self, new_city: DataFrame, new_venue: DataFrame, new_band: DataFrame) -> DataFrame:
+        pair_ids = resolve(self._pairs_with_city(new_city).withColumnRenamed("venue", "name"), self.h.venue,
+                           new_venue, ["name", "cityid"], "venueid") \
+            .select("city", F.col("name").alias("venue"), "venueid")
+        item_ids = resolve(self.items, self.h.band, new_band, ["name"], "band_id")
+        lists = gather_by_position(item_ids, "line_no", "pos", "band_id", "otherbands")
+        facts = self.rows.join(pair_ids, ["city", "venue"]).join(lists, "line_no", "left")
+        numbered = number_rows(facts, [F.col("line_no")], [range_bucket("line_no")], "id", next_id(self.h.concert))
+        return numbered.select(
+            "id", "dateofconcert", "dateformat", "venueid", "otherbands", "canceled",
+            "price_boxoffice", "price_preselling", F.lit(schema.DEFAULT_CURRENCY).alias("currency"),
+        )
+
+
+def plan_load(rows: DataFrame, h: History) -> LoadPlan:
+    """All new rows of a load as lazy DataFrames (see ``LoadPlanner``)."""
+    planner = LoadPlanner(rows, h)
+    city, band = planner.cities(), planner.bands()
+    venue = planner.venues(city)
+    return LoadPlan(city=city, venue=venue, band=band, concert=planner.concerts(city, venue, band))
 
 
 # --- the store side ------------------------------------------------------
@@ -114,8 +132,15 @@ class LoadResult:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Unlike ``checkpoint()``, which computes its input a second time to
+    write it, this computes once and keeps a columnar copy that later steps
+    read with column pruning.
+    """
+    path = fresh_work_dir(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _loads(store: TableStore) -> list[dict]:
@@ -127,25 +152,36 @@ def _record(store: TableStore, entry: dict) -> dict:
     return {"loads": loads}
 
 
-def _write_plan(store: TableStore, entry: dict, plan: LoadPlan, quarantine: DataFrame | None) -> TableStore:
-    """Commit the plan table by table, recording progress with each commit.
+def _write_plan(store: TableStore, entry: dict, rows: DataFrame, base: History,
+                quarantine: DataFrame | None) -> TableStore:
+    """Commit the new rows table by table, parents first.
 
-    Tables already listed as done were committed by an earlier run of the
-    same load and are skipped; the concert folder is named up front so the
-    entry can point at the appended concerts in the same commit.
+    Each commit records the table's data folder under the load's entry, so
+    a table committed by an earlier, interrupted run is read back instead
+    of written again, and later tables are planned from what was written.
     """
-    tables = plan.as_dict()
+    spark = store.spark
+    planner = LoadPlanner(rows, base)
     if quarantine is not None and "quarantine" not in entry["done"]:
         entry = {**entry, "done": entry["done"] + ["quarantine"]}
         store = store.commit(append={"quarantine": quarantine}, meta=_record(store, entry))
+    written: dict[str, DataFrame] = {}
     for name in schema.HISTORY_ORDER:
         if name in entry["done"]:
+            written[name] = spark.read.schema(schema.HISTORY[name]).parquet(entry["folders"][name])
             continue
+        if name == "city":
+            df = planner.cities()
+        elif name == "venue":
+            df = planner.venues(written["city"])
+        elif name == "band":
+            df = planner.bands()
+        else:
+            df = planner.concerts(written["city"], written["venue"], written["band"])
         folder = store.new_folder(name)
-        entry = {**entry, "done": entry["done"] + [name]}
-        if name == "concert":
-            entry["concert_paths"] = [folder]
-        store = store.commit(append={name: tables[name]}, meta=_record(store, entry), folders={name: folder})
+        entry = {**entry, "done": entry["done"] + [name], "folders": {**entry.get("folders", {}), name: folder}}
+        store = store.commit(append={name: df}, meta=_record(store, entry), folders={name: folder})
+        written[name] = spark.read.schema(schema.HISTORY[name]).parquet(folder)
     entry = {**entry, "state": "completed"}
     return store.commit(meta=_record(store, entry))
 
@@ -178,18 +214,17 @@ def load_log(
     entry = {"id": uuid.uuid4().hex, "log": log_name, "mode": mode, "base_version": store.version,
              "state": "started", "done": []}
     store = store.commit(meta=_record(store, entry))
-    plan = plan_load(rows, history_of(store.at(entry["base_version"])))
     quarantine = _quarantine_rows(fields, lines) if mode == "quarantine" and lines is not None else None
-    store = _write_plan(store, entry, plan, quarantine)
+    store = _write_plan(store, entry, rows, history_of(store.at(entry["base_version"])), quarantine)
     return LoadResult(store, _appended_concerts(store, entry["id"]), first_error(fields))
 
 
 def _appended_concerts(store: TableStore, load_id: str) -> DataFrame:
     entry = next(e for e in _loads(store) if e["id"] == load_id)
-    paths = entry.get("concert_paths") or []
-    if not paths:
+    folder = entry.get("folders", {}).get("concert")
+    if not folder:
         return store.spark.createDataFrame([], schema.CONCERT)
-    return store.spark.read.schema(schema.CONCERT).parquet(*paths)
+    return store.spark.read.schema(schema.CONCERT).parquet(folder)
 
 
 def resume_load(store: TableStore, fields: DataFrame, log_name: str, mode: str = "prefix",
@@ -207,10 +242,9 @@ def resume_load(store: TableStore, fields: DataFrame, log_name: str, mode: str =
     entry = mine[-1]
     if entry["state"] != "completed":
         rows = _materialize(_rows_to_load(fields, entry["mode"]))
-        plan = plan_load(rows, history_of(store.at(entry["base_version"])))
         quarantine = (_quarantine_rows(fields, lines)
                       if entry["mode"] == "quarantine" and lines is not None else None)
-        store = _write_plan(store, entry, plan, quarantine)
+        store = _write_plan(store, entry, rows, history_of(store.at(entry["base_version"])), quarantine)
     return LoadResult(store, _appended_concerts(store, entry["id"]), first_error(fields))
 
 

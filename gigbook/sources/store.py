@@ -147,6 +147,11 @@ class TableStore:
         """A fresh data folder for ``name``, for callers that must know it ahead."""
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
+    def write(self, name: str, df: DataFrame, path: str | None = None) -> str:
+        """Write rows for ``name`` into a new data folder without committing;
+        pass the folder to ``commit(written=...)`` to make them visible."""
+        return self._write(name, df, path)
+
     def _write(self, name: str, df: DataFrame, path: str | None = None) -> str:
         schema = self.schema(name)
         path = path or self.new_folder(name)
@@ -166,12 +171,14 @@ class TableStore:
         replace: Mapping[str, DataFrame | None] | None = None,
         meta: Mapping | None = None,
         folders: Mapping[str, str] | None = None,
+        written: Mapping[str, str] | None = None,
     ) -> "TableStore":
         """Write data, then make it visible in one new version.
 
         ``append`` adds rows to tables; ``replace`` sets a table's rows (None
         empties it, keeping the schema); ``meta`` updates free-form entries;
-        ``folders`` names the data folder to use for a table's new rows.
+        ``folders`` names the data folder to use for a table's new rows;
+        ``written`` appends folders already filled by ``write``.
         Returns the store at the new version.
         """
         tables = json.loads(json.dumps(self.manifest["tables"]))
@@ -179,6 +186,8 @@ class TableStore:
             tables[name]["paths"] = [] if df is None else [self._write(name, df, (folders or {}).get(name))]
         for name, df in (append or {}).items():
             tables[name]["paths"].append(self._write(name, df, (folders or {}).get(name)))
+        for name, path in (written or {}).items():
+            tables[name]["paths"].append(path)
         new_meta = dict(self.meta)
         new_meta.update(meta or {})
         return self._commit(tables, new_meta)

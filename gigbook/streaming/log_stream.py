@@ -181,11 +181,24 @@ def load_sink(root: str) -> BatchSink:
         first_bad = checked.where(F.col("error").isNotNull()).agg(F.min_by(F.struct("line_no", "error"), "line_no")).first()[0]
         keep = checked if first_bad is None else checked.where(F.col("line_no") < F.lit(first_bad["line_no"]))
         rows = ld._materialize(keep.select(*typed_columns()))
-        plan = ld.plan_load(rows, ld.history_of(store))
+        planner = ld.LoadPlanner(rows, ld.history_of(store))
+        written, frames = {}, {}
+        for name in schema.HISTORY_ORDER:
+            if name == "city":
+                df = planner.cities()
+            elif name == "venue":
+                df = planner.venues(frames["city"])
+            elif name == "band":
+                df = planner.bands()
+            else:
+                df = planner.concerts(frames["city"], frames["venue"], frames["band"])
+            written[name] = store.write(name, df)
+            frames[name] = batch.sparkSession.read.schema(schema.HISTORY[name]).parquet(written[name])
         extra = {"stopped": first_bad is not None}
         if first_bad is not None:
             extra.update(first_bad_line=first_bad["line_no"], first_error=first_bad["error"])
-        return store.commit(append=plan.as_dict(), meta=sink.progress(store, batch_id, **extra))
+        # The batch's four tables become visible together, with its batch id.
+        return store.commit(written=written, meta=sink.progress(store, batch_id, **extra))
     sink = BatchSink(root, "load", apply)
     return sink
 
