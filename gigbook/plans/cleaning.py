@@ -10,6 +10,8 @@ first bad line would store.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +37,8 @@ def _too_long(fields: DataFrame) -> Column:
     )
 
 
-def error_of(fields: DataFrame) -> Column:
-    """The first load rule a split line breaks, or NULL for a good line."""
-    rules = [
+def _rules(fields: DataFrame) -> list[Column]:
+    return [
         F.col("n_fields") < 8,
         fx.parse_date("date_text").isNull(),
         fx.bad_price("boxoffice_text") | fx.bad_price("presale_text"),
@@ -45,7 +46,21 @@ def error_of(fields: DataFrame) -> Column:
         _too_long(fields),
         fx.bad_pattern("pattern"),
     ]
-    return F.coalesce(*[F.when(rule, F.lit(name)) for name, rule in zip(ERRORS, rules)])
+
+
+def error_of(fields: DataFrame) -> Column:
+    """The first load rule a split line breaks, or NULL for a good line."""
+    return F.coalesce(*[F.when(rule, F.lit(name)) for name, rule in zip(ERRORS, _rules(fields))])
+
+
+def is_bad(fields: DataFrame) -> Column:
+    """True when a split line breaks any load rule; never NULL.
+
+    Filter on this rather than on ``error_of``: a filter on a computed
+    column is pushed below the projection with the expression copied, so
+    the rules would run twice per line.
+    """
+    return F.coalesce(reduce(lambda a, b: a | b, _rules(fields)), F.lit(False))
 
 
 def with_errors(fields: DataFrame) -> DataFrame:
@@ -53,9 +68,19 @@ def with_errors(fields: DataFrame) -> DataFrame:
     return fields.withColumn("error", error_of(fields))
 
 
+def bad_lines(fields: DataFrame) -> DataFrame:
+    """Split lines that cannot be loaded, with their ``error``."""
+    return fields.where(is_bad(fields)).withColumn("error", error_of(fields))
+
+
+def good_lines(fields: DataFrame) -> DataFrame:
+    """Split lines that can be loaded."""
+    return fields.where(~is_bad(fields))
+
+
 def validate_rows(fields: DataFrame) -> DataFrame:
     """One row per line that cannot be loaded: ``line_no`` and ``error``."""
-    return with_errors(fields).where(F.col("error").isNotNull()).select("line_no", "error")
+    return bad_lines(fields).select("line_no", "error")
 
 
 def typed_columns() -> list[Column]:
@@ -75,12 +100,12 @@ def typed_columns() -> list[Column]:
 
 def type_rows(fields: DataFrame) -> DataFrame:
     """Typed concert fields of every loadable line; the note is dropped."""
-    return with_errors(fields).where(F.col("error").isNull()).select(*typed_columns())
+    return good_lines(fields).select(*typed_columns())
 
 
 def first_bad_line(fields: DataFrame) -> Column:
     """Scalar subquery: the smallest line_no of a bad line, NULL if none."""
-    return validate_rows(fields).agg(F.min("line_no")).scalar()
+    return fields.where(is_bad(fields)).agg(F.min("line_no")).scalar()
 
 
 def valid_prefix(fields: DataFrame) -> DataFrame:
@@ -89,10 +114,9 @@ def valid_prefix(fields: DataFrame) -> DataFrame:
     The first bad line number is a scalar subquery computed once, so no row
     moves between tasks; lines at or after it give no row even when good.
     """
-    checked = with_errors(fields)
-    first_bad = checked.where(F.col("error").isNotNull()).agg(F.min("line_no")).scalar()
+    first_bad = first_bad_line(fields)
     keep = first_bad.isNull() | (F.col("line_no") < first_bad)
-    return checked.where(keep).select(*typed_columns())
+    return fields.where(keep).select(*typed_columns())
 
 
 def first_error(fields: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from gigbook import schema
 from gigbook.operators.arrays import gather_by_position
 from gigbook.operators.dimensions import new_members, next_id, resolve
 from gigbook.operators.ordering import number_rows, range_bucket
-from gigbook.plans.cleaning import first_error, type_rows, valid_prefix, with_errors
+from gigbook.plans.cleaning import bad_lines, first_error, type_rows, valid_prefix
 from gigbook.plans.tables import History
 from gigbook.session import fresh_work_dir
 from gigbook.sources.store import TableStore
@@ -191,7 +191,7 @@ def _rows_to_load(fields: DataFrame, mode: str) -> DataFrame:
 
 
 def _quarantine_rows(fields: DataFrame, lines: DataFrame) -> DataFrame:
-    bad = with_errors(fields).where(F.col("error").isNotNull()).select("line_no", "error")
+    bad = bad_lines(fields).select("line_no", "error")
     return bad.join(lines.select("line_no", "line"), "line_no").select("line_no", "line", "error")
 
 

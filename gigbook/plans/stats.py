@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gigbook import schema
 from gigbook.functions import text as fx
 from gigbook.operators.ordering import Bucket, previous_value, range_bucket, running_total
-from gigbook.plans.cleaning import with_errors
+from gigbook.plans.cleaning import good_lines
 from gigbook.plans.reports import places, venue_places
 from gigbook.plans.tables import History, log_fields, log_lines
 from gigbook.sources.log import strip_carriage_return
@@ -251,8 +251,7 @@ def repeated_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def late_log_lines(fields: DataFrame) -> DataFrame:
-    good = with_errors(fields).where(F.col("error").isNull()) \
-        .select("line_no", fx.parse_date("date_text").alias("dateofconcert"))
+    good = good_lines(fields).select("line_no", fx.parse_date("date_text").alias("dateofconcert"))
     running = running_total(good, F.col("dateofconcert"), [F.col("line_no")],
                             [range_bucket("line_no", LINE_BUCKET_WIDTH)], "max_before", how="max", inclusive=False)
     return running.where(F.col("dateofconcert") < F.col("max_before")).select(

@@ -24,7 +24,7 @@ from gigbook import schema
 from gigbook.functions import text as fx
 from gigbook.operators.ordering import range_bucket, running_total
 from gigbook.plans import load as ld
-from gigbook.plans.cleaning import typed_columns, with_errors
+from gigbook.plans.cleaning import bad_lines, good_lines, is_bad, typed_columns
 from gigbook.sources.log import split_fields
 from gigbook.session import fresh_work_dir
 from gigbook.sources.store import TableStore
@@ -59,7 +59,7 @@ def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None
 
 
 def _good_lines(batch: DataFrame) -> DataFrame:
-    return with_errors(split_fields(batch)).where(F.col("error").isNull())
+    return good_lines(split_fields(batch))
 
 
 def _merge_counts(old: DataFrame, new: DataFrame, key: str, sums: list[str], maxes: list[str]) -> DataFrame:
@@ -160,7 +160,7 @@ def _date(text: str | None):
 
 def quarantine_sink(root: str) -> BatchSink:
     def apply(store: TableStore, batch: DataFrame, batch_id: int) -> TableStore:
-        bad = with_errors(split_fields(batch)).where(F.col("error").isNotNull()).select("line_no", "error")
+        bad = bad_lines(split_fields(batch)).select("line_no", "error")
         rows = bad.join(batch.select("line_no", "line"), "line_no").select("line_no", "line", "error")
         return store.commit(append={"quarantine": rows}, meta=sink.progress(store, batch_id))
     sink = BatchSink(root, "quarantine", apply)
