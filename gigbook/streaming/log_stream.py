@@ -24,7 +24,7 @@ from gigbook import schema
 from gigbook.functions import text as fx
 from gigbook.operators.ordering import range_bucket, running_total
 from gigbook.plans import load as ld
-from gigbook.plans.cleaning import bad_lines, good_lines, is_bad, typed_columns
+from gigbook.plans.cleaning import bad_lines, good_lines, typed_columns
 from gigbook.sources.log import split_fields
 from gigbook.session import fresh_work_dir
 from gigbook.sources.store import TableStore
@@ -177,9 +177,9 @@ def load_sink(root: str) -> BatchSink:
         state = store.meta.get("load", {})
         if state.get("stopped"):
             return store.commit(meta=sink.progress(store, batch_id))
-        checked = with_errors(split_fields(batch))
-        first_bad = checked.where(F.col("error").isNotNull()).agg(F.min_by(F.struct("line_no", "error"), "line_no")).first()[0]
-        keep = checked if first_bad is None else checked.where(F.col("line_no") < F.lit(first_bad["line_no"]))
+        fields = split_fields(batch)
+        first_bad = bad_lines(fields).agg(F.min_by(F.struct("line_no", "error"), "line_no")).first()[0]
+        keep = fields if first_bad is None else fields.where(F.col("line_no") < F.lit(first_bad["line_no"]))
         rows = ld._materialize(keep.select(*typed_columns()))
         planner = ld.LoadPlanner(rows, ld.history_of(store))
         written, frames = {}, {}
