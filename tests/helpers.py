@@ -45,3 +45,37 @@ def rows_of(df: DataFrame) -> list[tuple]:
 
 def d(text: str) -> datetime.date:
     return datetime.date.fromisoformat(text)
+
+
+def duck_folder(folder: str):
+    """A DuckDB connection with one view per ``<name>.parquet`` in ``folder``."""
+    import glob
+    import os
+
+    import duckdb
+    con = duckdb.connect()
+    for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def loose(v):
+    """Like ``norm`` but numbers of any type compare as rounded floats."""
+    if v is None or isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float, decimal.Decimal)):
+        return round(float(v), 6)
+    if isinstance(v, dict):
+        return tuple(loose(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(loose(x) for x in v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
+    return v
+
+
+def loose_rows(rows) -> list[tuple]:
+    return sorted((tuple(loose(x) for x in r) for r in rows), key=repr)
