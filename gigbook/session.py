@@ -35,8 +35,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
-    Only when neither is set (a local session, as in tests) is a fresh local
-    folder created and registered.
+    Only when neither is set and the session runs in local mode (as in
+    tests) is a fresh local folder created and registered; a cluster session
+    without a shared checkpoint folder is an error, since a machine-local
+    folder is not visible to other executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on a shared file system")
         configured = tempfile.mkdtemp(prefix="gigbook-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
