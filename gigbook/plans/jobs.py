@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from gigbook import schema
 from gigbook.plans import load as ld
 from gigbook.plans import reports
-from gigbook.plans.cleaning import valid_prefix
 from gigbook.plans.tables import History, log_fields, log_lines, table_path
 from gigbook.session import fresh_work_dir
 from gigbook.sources.log import read_log_text
@@ -35,7 +34,7 @@ def _log_name(folder: str) -> str:
 
 def _upsert(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> DataFrame:
     store = history_store(spark, folder)
-    plan = ld.plan_load(ld._materialize(valid_prefix(log_fields(spark, folder))), ld.history_of(store))
+    plan = ld.plan_load(ld.stage_rows(log_fields(spark, folder)), ld.history_of(store))
     new = plan.as_dict()
     written = {}
     for name in tables:

@@ -26,7 +26,7 @@ from gigbook import schema
 from gigbook.operators.arrays import gather_by_position
 from gigbook.operators.dimensions import new_members, next_id, resolve
 from gigbook.operators.ordering import number_rows, range_bucket
-from gigbook.plans.cleaning import bad_lines, first_error, type_rows, valid_prefix
+from gigbook.plans.cleaning import bad_lines, first_error, is_bad, typed_columns
 from gigbook.plans.tables import History
 from gigbook.session import fresh_work_dir
 from gigbook.sources.store import TableStore
@@ -186,8 +186,27 @@ def _write_plan(store: TableStore, entry: dict, rows: DataFrame, base: History,
     return store.commit(meta=_record(store, entry))
 
 
+def stage_rows(fields: DataFrame, mode: str = "prefix") -> DataFrame:
+    """The typed rows a load appends, staged in the shared work folder.
+
+    Every line is split, checked and typed in one pass and written with its
+    bad-line flag; the rows to load are then cut from that copy. With
+    ``mode='prefix'`` they are the lines before the first bad one (the same
+    rows as ``valid_prefix``), otherwise all good lines (``type_rows``). The
+    first bad line number is read from the staged flag column, and the cut
+    on ``line_no`` is pushed into the Parquet scan.
+    """
+    staged = _materialize(fields.select(*typed_columns(), is_bad(fields).alias("_bad")))
+    if mode == "prefix":
+        first_bad = staged.where(F.col("_bad")).agg(F.min("line_no")).first()[0]
+        keep = F.lit(True) if first_bad is None else F.col("line_no") < F.lit(first_bad)
+    else:
+        keep = ~F.col("_bad")
+    return staged.where(keep).drop("_bad")
+
+
 def _rows_to_load(fields: DataFrame, mode: str) -> DataFrame:
-    return valid_prefix(fields) if mode == "prefix" else type_rows(fields)
+    return stage_rows(fields, mode)
 
 
 def _quarantine_rows(fields: DataFrame, lines: DataFrame) -> DataFrame:
@@ -210,7 +229,7 @@ def load_log(
     to the ``quarantine`` table. Every call is a new load: loading the same
     log twice doubles its concerts (the dimensions do not change).
     """
-    rows = _materialize(_rows_to_load(fields, mode))
+    rows = _rows_to_load(fields, mode)
     entry = {"id": uuid.uuid4().hex, "log": log_name, "mode": mode, "base_version": store.version,
              "state": "started", "done": []}
     store = store.commit(meta=_record(store, entry))
@@ -241,7 +260,7 @@ def resume_load(store: TableStore, fields: DataFrame, log_name: str, mode: str =
         return load_log(store, fields, log_name, mode, lines)
     entry = mine[-1]
     if entry["state"] != "completed":
-        rows = _materialize(_rows_to_load(fields, entry["mode"]))
+        rows = _rows_to_load(fields, entry["mode"])
         quarantine = (_quarantine_rows(fields, lines)
                       if entry["mode"] == "quarantine" and lines is not None else None)
         store = _write_plan(store, entry, rows, history_of(store.at(entry["base_version"])), quarantine)
