@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,24 +15,30 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_document(spark: SparkSession, lines: DataFrame, path: str) -> str:
-    """Write ``(line_no, line)`` rows as one text file at ``path``.
-
-    Lines are sorted in parallel by a range shuffle; only the final write
-    is one task, which streams the sorted partitions in order. The file
-    replaces any earlier one at ``path``.
+    """Write ``(line_no, line)`` rows as the text document at ``path``.
+
+    Lines are sorted by a range shuffle and every range is written by its
+    own task, so no task handles the whole document. When the document fits
+    one partition (adaptive execution merges small ones), ``path`` becomes a
+    single file; a larger document is a folder of part files whose
+    concatenation in name order is the document, as Spark writes text.
+    ``path`` must not exist yet.
     """
-    parts = f"{path}._parts"
-    (lines.orderBy("line_no").select(F.col("line").cast("string")).coalesce(1)
-     .write.mode("overwrite").option("encoding", "UTF-8").text(parts))
     fs, target = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    parts = f"{path}._parts-{uuid.uuid4().hex}"
+    (lines.orderBy("line_no").select(F.col("line").cast("string"))
+     .write.option("encoding", "UTF-8").text(parts))
     _, folder = _fs(spark, parts)
     produced = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
-    if fs.exists(target):
-        fs.delete(target, False)
+    if len(produced) > 1:
+        fs.rename(folder, target)
+        return path
     if produced:
         fs.rename(produced[0], target)
     else:  # no lines at all: an empty file
-        fs.create(target, True).close()
+        fs.create(target, False).close()
     fs.delete(folder, True)
     return path
 
