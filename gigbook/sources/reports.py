@@ -42,14 +42,3 @@ def write_document(spark: SparkSession, lines: DataFrame, path: str) -> str:
     fs.delete(folder, True)
     return path
 
-
-def write_documents_by(spark: SparkSession, lines: DataFrame, key: str, folder: str) -> str:
-    """Write one text file per value of ``key`` under ``folder/<key>=<value>/``.
-
-    Rows are shuffled by ``key`` so each document is written by one task,
-    sorted by ``line_no``; other documents are written in parallel.
-    """
-    (lines.repartition(key).sortWithinPartitions(key, "line_no")
-     .select(key, F.col("line").cast("string"))
-     .write.mode("overwrite").partitionBy(key).text(folder))
-    return folder
