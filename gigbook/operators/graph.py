@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigbook.session import fresh_work_dir
+from gigbook.session import staged
 
 
 def _cut(df: DataFrame) -> DataFrame:
     """Write a round's result to the shared work folder and read it back."""
-    path = fresh_work_dir(df.sparkSession, "graph-round")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return staged(df, "graph-round")
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

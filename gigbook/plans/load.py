@@ -28,7 +28,7 @@ from gigbook.operators.dimensions import new_members, next_id, resolve
 from gigbook.operators.ordering import number_rows, range_bucket
 from gigbook.plans.cleaning import bad_lines, first_error, is_bad, typed_columns
 from gigbook.plans.tables import History
-from gigbook.session import fresh_work_dir
+from gigbook.session import staged
 from gigbook.sources.store import TableStore
 
 QUARANTINE = T.StructType([
@@ -132,15 +132,8 @@ class LoadResult:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    Unlike ``checkpoint()``, which computes its input a second time to
-    write it, this computes once and keeps a columnar copy that later steps
-    read with column pruning.
-    """
-    path = fresh_work_dir(df.sparkSession, "staged")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` once to the shared work folder and read it back (see ``staged``)."""
+    return staged(df)
 
 
 def _loads(store: TableStore) -> list[dict]:
@@ -196,13 +189,13 @@ def stage_rows(fields: DataFrame, mode: str = "prefix") -> DataFrame:
     first bad line number is read from the staged flag column, and the cut
     on ``line_no`` is pushed into the Parquet scan.
     """
-    staged = _materialize(fields.select(*typed_columns(), is_bad(fields).alias("_bad")))
+    checked = _materialize(fields.select(*typed_columns(), is_bad(fields).alias("_bad")))
     if mode == "prefix":
-        first_bad = staged.where(F.col("_bad")).agg(F.min("line_no")).first()[0]
+        first_bad = checked.where(F.col("_bad")).agg(F.min("line_no")).first()[0]
         keep = F.lit(True) if first_bad is None else F.col("line_no") < F.lit(first_bad)
     else:
         keep = ~F.col("_bad")
-    return staged.where(keep).drop("_bad")
+    return checked.where(keep).drop("_bad")
 
 
 def _rows_to_load(fields: DataFrame, mode: str) -> DataFrame:

@@ -29,7 +29,7 @@ from gigbook.operators.ordering import (
 )
 from gigbook.operators.ranking import top_k
 from gigbook.plans.tables import History
-from gigbook.session import fresh_work_dir
+from gigbook.session import staged
 
 # Width of an id range inside one date when numbering the listing.
 ID_BUCKET_WIDTH = 1 << 20
@@ -170,11 +170,8 @@ def with_sections(numbered: DataFrame) -> DataFrame:
 
 
 def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write a result that several later steps read to the shared work
-    folder once, and read it back (cuts the lineage, computes once)."""
-    path = fresh_work_dir(spark, "staged")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Write a result that several later steps read once (see ``staged``)."""
+    return staged(df)
 
 
 def year_sections(h: History, spark: SparkSession) -> DataFrame:

@@ -17,6 +17,7 @@ from gigbook.operators.ordering import Bucket, previous_value, range_bucket, run
 from gigbook.plans.cleaning import good_lines
 from gigbook.plans.reports import places, venue_places
 from gigbook.plans.tables import History, log_fields, log_lines
+from gigbook.session import staged
 from gigbook.sources.log import strip_carriage_return
 
 ID_BUCKET_WIDTH = 1 << 20
@@ -251,7 +252,10 @@ def repeated_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def late_log_lines(fields: DataFrame) -> DataFrame:
-    good = good_lines(fields).select("line_no", fx.parse_date("date_text").alias("dateofconcert"))
+    # The running maximum reads its input twice (bucket maxima, then rows);
+    # staging the two small columns keeps the raw log to one parse.
+    good = staged(good_lines(fields).select("line_no", fx.parse_date("date_text").alias("dateofconcert")),
+                  "late-lines")
     running = running_total(good, F.col("dateofconcert"), [F.col("line_no")],
                             [range_bucket("line_no", LINE_BUCKET_WIDTH)], "max_before", how="max", inclusive=False)
     return running.where(F.col("dateofconcert") < F.col("max_before")).select(
