@@ -15,39 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigbook.llm.hashing import run_hashes, word_hashes
 from gigbook.plans.tables import table_path
 from gigbook.session import staged
 
 WINDOW = 50
 ANCHOR = 10  # words hashed together to tell where documents may agree
-BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse
 LAST = (1 << 63) - 1  # stands for a null id, which comes after all others
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
-def powers(base: int, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))[:n]
-
-
-def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` words."""
-    n = len(hashes)
-    if n < size:
-        return np.zeros(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(BASE, n), dtype=np.uint64)])
-    runs = (sums[size:] - sums[:-size]) * powers(pow(BASE, -1, 1 << 64), n - size + 1)
-    runs ^= runs >> np.uint64(31)
-    runs *= np.uint64(0xBF58476D1CE4E5B9)
-    return runs ^ (runs >> np.uint64(29))
-
-
 def anchors(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """For each window the least hash of ten words in it, which depends on the window's words alone."""
     least = run_hashes(hashes, ANCHOR)
@@ -136,8 +115,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         _index, "doc bigint, text_key bigint, text string, starts array<int>, windows array<bigint>"), "windows")
     windows = indexed.select(*key, F.explode(F.arrays_zip("starts", "windows")).alias("w")) \
         .select(*key, F.col("w.starts").alias("start"), F.col("w.windows").alias("window"))
-    first = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")) \
-        .where("first != last").select("window", "first")
+    # Written first, so that the join below can split a window that very many documents hold.
+    first = staged(windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                   .where("first != last").select("window", "first"), "repeated-windows")
     repeated = windows.join(first, "window").where("first < doc") \
         .groupBy(*key).agg(F.collect_set("start").alias("repeated"))
     cut = indexed.select(*key, "text").join(repeated, key).mapInPandas(
