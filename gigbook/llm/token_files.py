@@ -31,7 +31,7 @@ SYMBOLS = 1 << 16  # a block's ids and rules together, so that a symbol takes tw
 LEAST_TIMES = 64  # a pair must stand this often to be worth a rule
 LEAST_GAIN = 0.005  # of the symbols; a round of replacements that saves less is the last
 KEPT_WORDS = 1_000_000  # encoded words a worker remembers
-SCHEMA = "first_doc bigint, doc_ids array<bigint>, ends array<bigint>, n_ids bigint, base int, rules binary, symbols binary"
+SCHEMA = "first_doc bigint, doc_ids array<bigint>, ends array<bigint>, n_ids bigint, base int, rules binary, lengths binary, symbols binary"
 
 
 class Words(dict):
@@ -64,9 +64,10 @@ def encode(text: str, model: str) -> np.ndarray:
     return np.frombuffer(first[head] + b"".join(map(later.__getitem__, rest)) + END.to_bytes(4, "little"), np.uint32)
 
 
-def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(rules, symbols)``: rule ``i`` has the two symbols that ``base + i`` stands for."""
+def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(rules, lengths, symbols)``: rule ``i`` has the two symbols, and length ``i`` the number of ids, that ``base + i`` stands for."""
     rules: list[np.ndarray] = []
+    size = np.ones(base, np.uint32)
     free = SYMBOLS - base
     before = np.inf
     while free and len(ids) < before * (1 - LEAST_GAIN):
@@ -85,37 +86,39 @@ def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
         run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(hits)), 0))
         hits = hits[(np.arange(len(hits)) - run_start) % 2 == 0]
         ids = ids.copy()
-        ids[hits] = base + sum(map(len, rules)) + place[hits]
+        ids[hits] = len(size) + place[hits]
         keep = np.ones(len(ids), bool)
         keep[hits + 1] = False
         ids = ids[keep]
         rules.append(np.stack([chosen // SYMBOLS, chosen % SYMBOLS], axis=1))
+        size = np.concatenate([size, size[rules[-1]].sum(axis=1, dtype=np.uint32)])
         free -= len(chosen)
-    return np.concatenate([np.zeros((0, 2), np.uint32), *rules]).astype(np.uint16), ids.astype(np.uint16)
+    return np.concatenate([np.zeros((0, 2), np.uint32), *rules]).astype(np.uint16), size[base:], ids.astype(np.uint16)
 
 
 class Reader:
-    """Decodes a block's symbols, all or a range."""
-
-    def __init__(self, base: int, rules: np.ndarray, symbols: np.ndarray) -> None:
-        known: list[np.ndarray] = []
-        single = np.arange(base, dtype=np.uint32)
-        for a, b in rules.tolist():
-            known.append(np.concatenate([known[s - base] if s >= base else single[s:s + 1] for s in (a, b)]))
-        self.size = np.concatenate([np.ones(base, np.int64), np.array([len(k) for k in known], np.int64)])
-        self.flat = np.concatenate([single, *known])
-        self.at = np.cumsum(self.size) - self.size
-        self.symbols = symbols
-        self.ends = np.cumsum(self.size[symbols])
+    """Decodes a block's symbols, all or a range. The stored lengths tell which symbols a range needs; only their rules are followed."""
+
+    def __init__(self, base: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray) -> None:
+        self.base, self.rules, self.symbols = base, rules.tolist(), symbols
+        self.ends = np.cumsum(np.concatenate([np.ones(base, np.int64), lengths])[symbols])
+        self.known: dict[int, bytes] = {}
+
+    def expand(self, symbol: int) -> bytes:
+        """The ids that a symbol stands for, four bytes each."""
+        found = self.known.get(symbol)
+        if found is None:
+            found = symbol.to_bytes(4, "little") if symbol < self.base \
+                else b"".join(map(self.expand, self.rules[symbol - self.base]))
+            self.known[symbol] = found
+        return found
 
     def read(self, start: int, end: int) -> np.ndarray:
         """Ids ``start`` to before ``end``."""
         first, last = np.searchsorted(self.ends, [start, end - 1], "right")
-        part = self.symbols[first:last + 1]
-        size = self.size[part]
-        done = self.ends[first:last + 1] - size
-        ids = self.flat[np.repeat(self.at[part] - done, size) + np.arange(done[0], done[0] + size.sum())]
-        return ids[start - done[0]:end - done[0]]
+        ids = np.frombuffer(b"".join(map(self.expand, self.symbols[first:last + 1].tolist())), "<u4")
+        done = int(self.ends[first - 1]) if first else 0
+        return ids[start - done:end - done]
 
 
 def write_token_files(docs: DataFrame, path: str, model: str) -> None:
@@ -130,9 +133,9 @@ def write_token_files(docs: DataFrame, path: str, model: str) -> None:
 
         def block() -> pd.DataFrame:
             ids = np.concatenate(parts)
-            rules, symbols = compress(ids, base)
-            row = (names[0], names, np.cumsum([len(p) for p in parts]), len(ids), base, rules.tobytes(), symbols.tobytes())
-            return pd.DataFrame([row], columns=["first_doc", "doc_ids", "ends", "n_ids", "base", "rules", "symbols"])
+            packed = [part.tobytes() for part in compress(ids, base)]
+            row = (names[0], names, np.cumsum([len(p) for p in parts]), len(ids), base, *packed)
+            return pd.DataFrame([row], columns=["first_doc", "doc_ids", "ends", "n_ids", "base", "rules", "lengths", "symbols"])
 
         for batch in batches:
             for doc, text in zip(batch["doc"], batch["text"]):
@@ -164,13 +167,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
-                reader = Reader(b.base, np.frombuffer(b.rules, np.uint16).reshape(-1, 2), np.frombuffer(b.symbols, np.uint16))
+                reader = Reader(b.base, np.frombuffer(b.rules, np.uint16).reshape(-1, 2),
+                                np.frombuffer(b.lengths, np.uint32), np.frombuffer(b.symbols, np.uint16))
                 starts = np.concatenate([[0], b.ends[:-1]])
-                sums = [zlib.crc32(reader.read(s, e).astype("<u4")) for s, e in zip(starts.tolist(), b.ends.tolist())]
+                sums = [zlib.crc32(reader.read(s, e)) for s, e in zip(starts.tolist(), b.ends.tolist())]
                 yield pd.DataFrame({"doc": b.doc_ids, "at": starts, "n_tokens": b.ends - starts, "ids_crc32": sums,
                                     "file": b.file, "row": b.row})
 
-    return blocks.select("file", "row", "doc_ids", "ends", "base", "rules", "symbols") \
+    return blocks.select("file", "row", "doc_ids", "ends", "base", "rules", "lengths", "symbols") \
         .mapInPandas(load, "doc bigint, at bigint, n_tokens bigint, ids_crc32 bigint, file string, row bigint") \
         .join(offsets, ["file", "row"]) \
         .select(F.expr(f"nullif(doc, {FIRST})").alias("doc_id"), (F.col("offset") + F.col("at")).alias("start"),

@@ -19,13 +19,14 @@ def test_grammar_round_trip_and_ranges():
     rng = np.random.default_rng(3)
     for ids in (np.zeros(5000), rng.integers(0, 12, 30_000), np.tile(np.arange(7), 900), rng.integers(0, 50_000, 400), np.ones(1)):
         ids = ids.astype(np.uint32)
-        rules, symbols = token_files.compress(ids, 50_257)
-        reader = token_files.Reader(50_257, rules, symbols)
+        rules, lengths, symbols = token_files.compress(ids, 50_257)
+        reader = token_files.Reader(50_257, rules, lengths, symbols)
+        assert [len(reader.expand(50_257 + i)) // 4 for i in range(len(rules))] == lengths.tolist()
         assert (reader.read(0, len(ids)) == ids).all()
         for _ in range(50):
             a, b = sorted(rng.integers(0, len(ids) + 1, 2).tolist())
             assert a == b or (reader.read(a, b) == ids[a:b]).all()
-    assert len(token_files.compress(np.zeros(5000, np.uint32), 50_257)[1]) < 200
+    assert len(token_files.compress(np.zeros(5000, np.uint32), 50_257)[2]) < 200
 
 
 def test_files_hold_all_ids_in_order(spark, documents, tmp_path, monkeypatch):
