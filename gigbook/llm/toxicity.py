@@ -185,15 +185,23 @@ def fit(texts: list[str], toxic: np.ndarray) -> Tagger:
     before = np.roll(tags, 1)
     true_pairs = np.array([(~starts & (before == a) & (tags == b)).sum() for a in (False, True) for b in (False, True)])
 
+    # Groups of whole documents, which bound the memory that a step takes.
+    firsts = np.flatnonzero(starts)
+    cuts = firsts[np.unique(firsts // CHUNK, return_index=True)[1]]
+    groups = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(tokens)])]
+
     # Gradient steps with a size of their own for each weight.
     params = np.concatenate([np.zeros(len(index)), [-3.0], flat])
     size, last = np.full(len(params), 0.5), np.zeros(len(params))
     for _ in range(STEPS):
         weight = np.bincount(word_of, params[feature_of], len(own)) + params[-5]
-        chance, pairs = marginals(weight[tokens], starts, params[-4:])
-        miss = np.bincount(tokens, tags - chance, len(own))
+        miss, found_pairs = np.zeros(len(own)), np.zeros(4)
+        for g in groups:
+            chance, pairs = marginals(weight[tokens[g]], starts[g], params[-4:])
+            miss += np.bincount(tokens[g], tags[g] - chance, len(own))
+            found_pairs += pairs.sum(axis=1)
         slope = np.concatenate([np.bincount(feature_of, miss[word_of], len(index)), [miss.sum()],
-                                true_pairs - pairs.sum(axis=1)]) - 0.1 * params
+                                true_pairs - found_pairs]) - 0.1 * params
         size = np.clip(np.where(slope * last > 0, size * 1.2, size * 0.5), 1e-4, 1.0)
         params = np.clip(params + np.sign(slope) * size, -12, 12)
         last = slope
