@@ -20,14 +20,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigbook.llm.batches import in_small_batches
 from gigbook.plans.tables import table_path
 
 # How the vocabulary's tokenizer cuts a text into pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
 NEVER = 1 << 60
-KEPT_WORDS = 1_000_000  # encoded words a worker remembers; it starts over when they are more
-KEPT_PAIRS = 2_000_000
+KEPT_WORDS = 250_000  # encoded words a worker remembers; it starts over when they are more
+KEPT_PAIRS = 500_000
 DTYPE = np.dtype("<u4")
 
 
@@ -234,7 +235,7 @@ def digest_tokens(docs: DataFrame, data: bytes) -> DataFrame:
             rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(use.decode(ids)).hexdigest()))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select("doc_id", digest("text").alias("_digest")).select("doc_id", "_digest.*")
+    return in_small_batches(docs).select("doc_id", digest("text").alias("_digest")).select("doc_id", "_digest.*")
 
 
 def digest_tokens_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigbook.llm.batches import in_small_batches
 from gigbook.plans.tables import table_path
 from gigbook.session import staged
 
@@ -142,7 +143,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark goes to the executors in blocks of bounded size, so documents
     aren't shuffled however large either side is.
     """
-    found = [docs.select("doc_id", F.explode(find_passages(F.col("text"), block, docs.sparkSession)).alias("p"))
+    found = [in_small_batches(docs).select("doc_id", F.explode(find_passages(F.col("text"), block, docs.sparkSession)).alias("p"))
              .select("doc_id", "p.*") for block in _blocks(benchmark)]
     none = docs.sparkSession.createDataFrame(
         [], "doc_id bigint, item_id bigint, start int, words int, equal int")
@@ -153,7 +154,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage."""
     for n, block in enumerate(_blocks(benchmark)):
         docs = staged(docs, "decontaminated") if n else docs  # one block at a time in a worker's memory
-        docs = docs.where(F.size(find_passages(F.col("text"), block, docs.sparkSession)) == 0)
+        docs = in_small_batches(docs).where(F.size(find_passages(F.col("text"), block, docs.sparkSession)) == 0)
     return docs
 
 

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gigbook.llm.batches import in_small_batches
 from gigbook.operators.graph import connected_components
 from gigbook.plans.tables import table_path
 from gigbook.session import staged
@@ -76,7 +77,7 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     texts without words share the fingerprint zero. Null ids are never the
     smallest; a component of null ids only has a null ``component_id``.
     """
-    rows = staged(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fp")), "fingerprints")
+    rows = staged(in_small_batches(docs).select("doc_id", fingerprint(F.col("text"), words).alias("fp")), "fingerprints")
     prints = staged(rows.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     links = staged(link_fingerprints(prints, max_bits), "links")
     ends = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id")))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigbook.llm.batches import in_small_batches
 from gigbook.llm.hashing import run_hashes, word_hashes
 from gigbook.plans.tables import table_path
 from gigbook.session import staged
@@ -96,7 +97,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     A null text has no words. Repeated rows and texts under one id don't
     count as earlier. Null ids come after all others.
     """
-    texts = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), F.coalesce("text", F.lit("")).alias("text")) \
+    texts = in_small_batches(docs).select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("text_key", F.xxhash64("text"))
     key = ["doc", "text_key"]
     described = staged(texts.mapInPandas(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gigbook.llm.batches import in_small_batches
 from gigbook.llm.byte_bpe import cut_words
 from gigbook.plans.tables import table_path
 from gigbook.session import fresh_work_dir
@@ -30,7 +31,7 @@ BLOCK_IDS = 1 << 20
 SYMBOLS = 1 << 16  # a block's ids and rules together, so that a symbol takes two bytes
 LEAST_TIMES = 64  # a pair must stand this often to be worth a rule
 LEAST_GAIN = 0.005  # of the symbols; a round of replacements that saves less is the last
-KEPT_WORDS = 1_000_000  # encoded words a worker remembers
+KEPT_WORDS = 250_000  # encoded words a worker remembers
 SCHEMA = "first_doc bigint, doc_ids array<bigint>, ends array<bigint>, n_ids bigint, base int, rules binary, lengths binary, symbols binary"
 
 
@@ -148,7 +149,7 @@ def write_token_files(docs: DataFrame, path: str, model: str) -> None:
         if parts:
             yield block()
 
-    rows = docs.select(F.coalesce("doc_id", F.lit(FIRST)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = in_small_batches(docs).select(F.coalesce("doc_id", F.lit(FIRST)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     rows.repartitionByRange("doc").sortWithinPartitions("doc", F.xxhash64("text")) \
         .mapInPandas(store, SCHEMA).write.option("compression", "zstd").parquet(path)
 

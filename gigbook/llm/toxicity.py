@@ -16,14 +16,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigbook.llm.batches import in_small_batches
 from gigbook.plans.tables import table_path
 
 SAMPLE = 1500  # documents of each label that the model is fitted on, at most
 PREFIXES = (4, 5, 6)
 EVIDENCE = 20.0  # least likelihood ratio for taking a feature as a sign of toxic text
 STEPS = 30
-KEPT_WORDS = 500_000  # words whose weight a worker remembers
-CHUNK = 200_000  # words tagged at a time
+KEPT_WORDS = 200_000  # words whose weight a worker remembers
+CHUNK = 50_000  # words tagged at a time
 WORD = re.compile(r"\S+")
 
 
@@ -251,7 +252,7 @@ def judged(text: Column, model: Tagger, spark: SparkSession) -> Column:
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``doc_id``, ``held_out``, ``score``, ``predicted`` and ``spans`` of every document."""
     model = train(docs, labels, sample)
-    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+    return in_small_batches(docs).select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                        judged(F.col("text"), model, docs.sparkSession).alias("_judged")) \
         .select("doc_id", "held_out", "_judged.score",
                 (F.col("_judged.score") >= 0.5).cast("int").alias("predicted"), "_judged.spans")
@@ -260,7 +261,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 def drop_toxic(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """The documents with a score under a half."""
     model = train(docs, labels, sample)
-    return docs.where(judged(F.col("text"), model, docs.sparkSession)["score"] < 0.5)
+    return in_small_batches(docs).where(judged(F.col("text"), model, docs.sparkSession)["score"] < 0.5)
 
 
 def score_toxicity_at(spark: SparkSession, folder: str) -> DataFrame:
