@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 def missing_references(child: DataFrame, child_id: str, fk: str, parent: DataFrame, parent_id: str = "id") -> DataFrame:
     """Distinct ``(row_id, missing_id)`` where ``fk`` names no parent row."""
-    refs = child.select(F.col(child_id).alias("row_id"), F.col(fk).alias("missing_id")).distinct()
+    refs = child.select(F.col(child_id).alias("row_id"), F.col(fk).alias("missing_id"))
     return refs.join(parent.select(F.col(parent_id).alias("missing_id")), "missing_id", "left_anti") \
-        .select("row_id", "missing_id")
+        .select("row_id", "missing_id").distinct()
 
 
 def repeated_ids(table: DataFrame, id_col: str = "id") -> DataFrame:

@@ -24,12 +24,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_bands_per_year(h: History) -> DataFrame:
-    items = h.concert.select(F.year("dateofconcert").cast("int").alias("year"), "id",
+    items = h.concert.select(F.year("dateofconcert").cast("int").alias("year"),
                              F.explode_outer("otherbands").alias("band_id"))
-    return items.groupBy("year").agg(
-        F.approx_count_distinct("band_id", DISTINCT_RSD).cast("bigint").alias("n_bands"),
-        F.count_distinct("id").alias("n_concerts"),
-    )
+    # Two aggregates: one with both would make a sketch for each concert.
+    bands = items.groupBy("year").agg(F.approx_count_distinct("band_id", DISTINCT_RSD).cast("bigint").alias("n_bands"))
+    concerts = h.concert.groupBy(F.year("dateofconcert").cast("int").alias("_year")) \
+        .agg(F.count_distinct("id").alias("n_concerts"))
+    return bands.join(concerts, F.col("year").eqNullSafe(F.col("_year"))).select("year", "n_bands", "n_concerts")
 
 
 def approx_price_quantiles(h: History) -> DataFrame:

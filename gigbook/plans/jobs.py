@@ -142,14 +142,14 @@ def full_refresh_run_at(spark: SparkSession, folder: str) -> DataFrame:
 def export_concerts_by_year(h: History, path: str) -> DataFrame:
     """Write the joined view with ids as Parquet partitioned by year; read back.
 
-    A rerun overwrites the folder. Rows are shuffled by year first so each
-    year is written by as few tasks as its size needs.
+    A rerun overwrites the folder. Rows are dealt by ranges of year and
+    id, so a large year is written by several tasks and a small one by few.
     """
     rows = reports.places(History(h.city, h.venue, h.band, h.concerts())).select(
         "id", F.year("dateofconcert").cast("int").alias("year"), "dateofconcert", "city", "venue", "otherbands",
         F.when(F.col("canceled"), F.lit(schema.CANCELED_STATUS)).otherwise(F.lit("")).alias("status"),
     )
-    rows.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path)
+    rows.repartitionByRange("year", "id").write.mode("overwrite").partitionBy("year").parquet(path)
     back = h.concert.sparkSession.read.parquet(path)
     return back.select("id", F.col("year").cast("int"), "dateofconcert", "city", "venue", "otherbands", "status")
 

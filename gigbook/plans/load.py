@@ -198,6 +198,12 @@ def stage_rows(fields: DataFrame, mode: str = "prefix") -> DataFrame:
     return checked.where(keep).drop("_bad")
 
 
+def _describe_error(fields: DataFrame) -> dict | None:
+    """The number and error of the first bad line, for the load's entry."""
+    found = first_error(fields).first()
+    return found.asDict() if found else None
+
+
 def _rows_to_load(fields: DataFrame, mode: str) -> DataFrame:
     return stage_rows(fields, mode)
 
@@ -224,7 +230,7 @@ def load_log(
     """
     rows = _rows_to_load(fields, mode)
     entry = {"id": uuid.uuid4().hex, "log": log_name, "mode": mode, "base_version": store.version,
-             "state": "started", "done": []}
+             "state": "started", "done": [], "first_error": _describe_error(fields)}
     store = store.commit(meta=_record(store, entry))
     quarantine = _quarantine_rows(fields, lines) if mode == "quarantine" and lines is not None else None
     store = _write_plan(store, entry, rows, history_of(store.at(entry["base_version"])), quarantine)

@@ -236,12 +236,11 @@ def ranking_lines(top: DataFrame, title: str) -> DataFrame:
 
 
 def city_listing(h: History, spark: SparkSession, city: str) -> DataFrame:
-    """The listing rows of one exact city name, renumbered from 1."""
-    rows = listing_rows(h).where(F.col("city") == F.lit(city))
-    return number_rows(
-        rows.withColumnRenamed("seq", "_old"),
-        order=[F.col("_old")], buckets=[range_bucket("_old", SEQ_BUCKET_WIDTH)], name="seq",
-    ).select("seq", "dateofconcert", "date_text", "city", "venue", "bands", "status")
+    """The listing rows of one exact city name, numbered from 1."""
+    cities = h.city.where(F.col("name") == F.lit(city))
+    venues = h.venue.join(cities.select(F.col("id").alias("cityid")), "cityid", "left_semi").select(h.venue.columns)
+    concerts = h.concert.join(venues.select(F.col("id").alias("venueid")), "venueid", "left_semi")
+    return listing_rows(History(cities, venues, h.band, concerts.select(h.concert.columns)))
 
 
 def listing_lines_by_year(h: History, spark: SparkSession) -> DataFrame:
@@ -320,7 +319,3 @@ def documents(h: History, spark: SparkSession) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("document", "line_no", "line")
-
-
-def _cast_sum(c: Column) -> Column:
-    return c.cast("bigint")

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gigbook import schema
 from gigbook.plans import reports
 from gigbook.plans.tables import History
+from gigbook.session import fresh_work_dir
+from gigbook.sources.log import read_log_text
+from gigbook.sources.reports import write_document
 
 DEFAULT_CITY = "Kalmbrück"
 
@@ -43,8 +46,13 @@ def listing_at(spark: SparkSession, folder: str) -> DataFrame:
     return reports.listing_rows(History.read(spark, folder))
 
 
+def _written(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
+    """Write a document and read its lines back from the file."""
+    return read_log_text(spark, write_document(spark, lines, f"{fresh_work_dir(spark, 'report')}/{name}.md"))
+
+
 def listing_report_at(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.listing_lines(History.read(spark, folder), spark)
+    return _written(spark, reports.listing_lines(History.read(spark, folder), spark), "listing")
 
 
 def listing_report_by_year_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,11 +60,11 @@ def listing_report_by_year_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranking_report_cities_at(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ranking_lines(reports.top_cities(History.read(spark, folder)), schema.CITY_TITLE)
+    return _written(spark, reports.ranking_lines(reports.top_cities(History.read(spark, folder)), schema.CITY_TITLE), "cities")
 
 
 def ranking_report_bands_at(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ranking_lines(reports.top_bands(History.read(spark, folder)), schema.BAND_TITLE)
+    return _written(spark, reports.ranking_lines(reports.top_bands(History.read(spark, folder)), schema.BAND_TITLE), "bands")
 
 
 def year_sections_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,12 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read log text files as ``(line_no, line)`` in file order.
+    """Read log text files as ``(line_no, line)`` in file order."""
+    return read_text_lines(spark, paths).select("line_no", "line")
+
+
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str], per_file: bool = False) -> DataFrame:
+    """Read text files as ``(file, line_no, line)``; with ``per_file`` each file's lines count from 1.
 
     Files are taken in path order and lines in their order within a file;
     ``line_no`` counts from 1 without gaps. Only ``\\n`` ends a line, so a
@@ -75,12 +80,14 @@ def read_log_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     splits = raw.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_mono").alias("_first")
     )
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("_file").orderBy("_block") if per_file else Window.orderBy("_file", "_block")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_file", "_block", "_first",
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
     )
     return raw.join(offsets, ["_file", "_block"]).select(
+        F.col("_file").alias("file"),
         (F.col("_offset") + F.col("_mono") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),
         "line",
     )

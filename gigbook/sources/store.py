@@ -28,13 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gigbook.sources.files import publish
+
 MANIFEST_DIR = "_manifest"
 
 
 class _Files:
-    """Small text files through Hadoop's FileSystem, so any cluster store works."""
+    """The manifests: small text files."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -43,13 +46,8 @@ class _Files:
         return p.getFileSystem(self._conf), p
 
     def write_new(self, path: str, text: str) -> None:
-        """Create ``path``; fail if it exists (the commit point)."""
-        fs, p = self._fs(path)
-        out = fs.create(p, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
+        """Create ``path``, whole or not at all; fail if it exists (the commit point)."""
+        publish(self._spark, path, lambda out: out.write(bytearray(text.encode("utf-8"))))
 
     def read(self, path: str) -> str:
         fs, p = self._fs(path)
@@ -63,7 +61,8 @@ class _Files:
         fs, p = self._fs(folder)
         if not fs.exists(p):
             return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        return [n for n in names if n.endswith(".json")]
 
 
 class TableStore:
@@ -102,7 +101,7 @@ class TableStore:
         """Open the latest version of a store, or the given earlier one."""
         files = _Files(spark)
         folder = f"{root.rstrip('/')}/{MANIFEST_DIR}"
-        versions = sorted(int(n[:-5]) for n in files.names(folder) if n.endswith(".json"))
+        versions = sorted(int(n[:-5]) for n in files.names(folder))
         if not versions:
             raise FileNotFoundError(f"no table store at {root}")
         chosen = versions[-1] if version is None else version
@@ -191,13 +190,3 @@ class TableStore:
         new_meta = dict(self.meta)
         new_meta.update(meta or {})
         return self._commit(tables, new_meta)
-
-    def add_table(self, name: str, schema: T.StructType) -> "TableStore":
-        if name in self.manifest["tables"]:
-            return self
-        tables = json.loads(json.dumps(self.manifest["tables"]))
-        tables[name] = {"schema": schema.json(), "paths": []}
-        return self._commit(tables, dict(self.meta))
-
-    def last_paths(self, name: str) -> list[str]:
-        return list(self.manifest["tables"][name]["paths"])
