@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 BATCH_ROWS = 500
-BATCH_BYTES = "8m"
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
@@ -16,5 +15,4 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     """
     conf = docs.sparkSession.conf
     conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
-    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return docs
