@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,8 @@ from gigbook.plans.tables import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
 NEVER = 1 << 60
-KEPT_WORDS = 250_000  # encoded words a worker remembers; it starts over when they are more
+KEPT_WORDS = 300_000  # encoded words that a worker remembers
+KEPT_PIECES = 800_000  # and pieces of words
 KEPT_PAIRS = 500_000
 DTYPE = np.dtype("<u4")
 
@@ -135,19 +137,36 @@ class PrefixTable:
         return [token] if token is not None else self.read(self.fill(piece))
 
 
-class Words(dict):
-    """The ids, as bytes, of words that follow ``before``; each is encoded when first seen."""
+class Kept(dict):
+    """Remembers what ``find`` gives for a text; starts over when it holds ``most``."""
 
-    def __init__(self, table: PrefixTable, before: str) -> None:
+    def __init__(self, find: Callable, most: int) -> None:
         super().__init__()
-        self.table, self.before, self.pieces = table, before, regex.compile(PATTERN)
+        self.find, self.most = find, most
 
-    def __missing__(self, word: str) -> bytes:
-        ids = [i for p in self.pieces.findall(self.before + word) for i in self.table.encode(p.encode())]
-        if len(self) >= KEPT_WORDS:
+    def __missing__(self, key):
+        found = self.find(key)
+        if len(self) >= self.most:
             self.clear()
-        self[word] = packed = np.array(ids, DTYPE).tobytes()
-        return packed
+        self[key] = found
+        return found
+
+
+class WordCoder:
+    """Encodes texts to ids, four bytes each, with ``encode_piece`` for a single piece of ``PATTERN``.
+
+    Frequent words are looked up whole. Others are cut into their pieces, so
+    that a word is not encoded anew for each mark that stands beside it.
+    """
+
+    def __init__(self, encode_piece: Callable[[str], bytes]) -> None:
+        pieces, split = Kept(encode_piece, KEPT_PIECES), regex.compile(PATTERN).findall
+        self.first = Kept(lambda word: b"".join([pieces[p] for p in split(word)]), KEPT_WORDS)
+        self.later = Kept(lambda word: b"".join([pieces[p] for p in split(" " + word)]), KEPT_WORDS)
+
+    def encode(self, text: str) -> bytes:
+        first, *later = cut_words(text)
+        return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
 
 def cut_words(text: str) -> list[str]:
@@ -172,11 +191,10 @@ class Coder:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.table = PrefixTable(ranks)
-        self.first, self.later = Words(self.table, ""), Words(self.table, " ")
+        self.words = WordCoder(lambda piece: np.array(self.table.encode(piece.encode()), DTYPE).tobytes())
 
     def encode(self, text: str) -> np.ndarray:
-        first, *later = cut_words(text)
-        return np.frombuffer(self.first[first] + b"".join(map(self.later.__getitem__, later)), DTYPE)
+        return np.frombuffer(self.words.encode(text), DTYPE)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.table.tokens.__getitem__, ids.tolist()))

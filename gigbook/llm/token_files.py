@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gigbook.llm.batches import in_small_batches
-from gigbook.llm.byte_bpe import cut_words
+from gigbook.llm.byte_bpe import Kept, WordCoder
 from gigbook.plans.tables import table_path
 from gigbook.session import fresh_work_dir
 
@@ -31,38 +31,21 @@ BLOCK_IDS = 1 << 20
 SYMBOLS = 1 << 16  # a block's ids and rules together, so that a symbol takes two bytes
 LEAST_TIMES = 64  # a pair must stand this often to be worth a rule
 LEAST_GAIN = 0.005  # of the symbols; a round of replacements that saves less is the last
-KEPT_WORDS = 250_000  # encoded words a worker remembers
 SCHEMA = "first_doc bigint, doc_ids array<bigint>, ends array<bigint>, n_ids bigint, base int, rules binary, lengths binary, symbols binary"
 
 
-class Words(dict):
-    """The ids of words that follow ``before``, as bytes; each is encoded when first seen."""
-
-    def __init__(self, tokenizer: Tokenizer, before: str) -> None:
-        super().__init__()
-        self.tokenizer, self.before = tokenizer, before
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        ids = self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, np.uint32).tobytes()
-        return packed
-
-
 @lru_cache(maxsize=1)
-def word_ids(model: str) -> tuple[Words, Words, int]:
-    """Encoders for a text's first word and for later ones, and the size of the vocabulary."""
+def word_coder(model: str) -> tuple[WordCoder, int]:
+    """An encoder for each worker, which keeps its words from batch to batch, and the size of the vocabulary."""
     tokenizer = Tokenizer.from_str(model)
     tokenizer.encode_special_tokens = True
-    return Words(tokenizer, ""), Words(tokenizer, " "), tokenizer.get_vocab_size()
+    return WordCoder(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()), \
+        tokenizer.get_vocab_size()
 
 
 def encode(text: str, model: str) -> np.ndarray:
     """The ids of a text, and the end id."""
-    first, later, _ = word_ids(model)
-    head, *rest = cut_words(text)
-    return np.frombuffer(first[head] + b"".join(map(later.__getitem__, rest)) + END.to_bytes(4, "little"), np.uint32)
+    return np.frombuffer(word_coder(model)[0].encode(text) + END.to_bytes(4, "little"), "<u4")
 
 
 def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,21 +86,17 @@ class Reader:
     def __init__(self, base: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray) -> None:
         self.base, self.rules, self.symbols = base, rules.tolist(), symbols
         self.ends = np.cumsum(np.concatenate([np.ones(base, np.int64), lengths])[symbols])
-        self.known: dict[int, bytes] = {}
+        self.known = Kept(self.expand, SYMBOLS)
 
     def expand(self, symbol: int) -> bytes:
         """The ids that a symbol stands for, four bytes each."""
-        found = self.known.get(symbol)
-        if found is None:
-            found = symbol.to_bytes(4, "little") if symbol < self.base \
-                else b"".join(map(self.expand, self.rules[symbol - self.base]))
-            self.known[symbol] = found
-        return found
+        return symbol.to_bytes(4, "little") if symbol < self.base \
+            else b"".join([self.known[part] for part in self.rules[symbol - self.base]])
 
     def read(self, start: int, end: int) -> np.ndarray:
         """Ids ``start`` to before ``end``."""
         first, last = np.searchsorted(self.ends, [start, end - 1], "right")
-        ids = np.frombuffer(b"".join(map(self.expand, self.symbols[first:last + 1].tolist())), "<u4")
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, self.symbols[first:last + 1].tolist())), "<u4")
         done = int(self.ends[first - 1]) if first else 0
         return ids[start - done:end - done]
 
@@ -130,7 +109,7 @@ def write_token_files(docs: DataFrame, path: str, model: str) -> None:
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names, parts, size = [], [], 0
-        base = word_ids(model)[2]
+        base = word_coder(model)[1]
 
         def block() -> pd.DataFrame:
             ids = np.concatenate(parts)
