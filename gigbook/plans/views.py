@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gigbook import schema
 from gigbook.plans import reports
 from gigbook.plans.tables import History
-from gigbook.session import fresh_work_dir
+from gigbook.session import fresh_work_dir, staged
 from gigbook.sources.log import read_log_text
-from gigbook.sources.reports import write_document
+from gigbook.sources.reports import read_documents, write_document, write_documents
 
 DEFAULT_CITY = "Kalmbrück"
 
@@ -56,7 +56,9 @@ def listing_report_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_report_by_year_at(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.listing_lines_by_year(History.read(spark, folder), spark)
+    """Write one document for each year label and read their lines back."""
+    lines = staged(reports.listing_lines_by_year(History.read(spark, folder), spark))
+    return read_documents(spark, "year_label", write_documents(spark, lines, "year_label", fresh_work_dir(spark, "reports")))
 
 
 def ranking_report_cities_at(spark: SparkSession, folder: str) -> DataFrame:

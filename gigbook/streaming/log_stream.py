@@ -1,6 +1,8 @@
 """The log as a stream: running counters, quarantine and an incremental load.
 
-The log arrives as Parquet files of ``(line_no, line)`` rows, in line order.
+The log arrives as Parquet files of ``(line_no, line)`` rows. All files that
+wait when a job starts form one batch and are taken in line order, whatever
+order they were written in; files that arrive later must hold later lines.
 Each job is a ``foreachBatch`` sink writing to a ``TableStore``: a batch's
 results and the batch id are committed together in one manifest, and a
 batch whose id is already recorded is skipped. Together with Spark's
@@ -208,7 +210,7 @@ def load_sink(root: str) -> BatchSink:
 # holding results and progress. Rerunning with the same root resumes.
 
 def _run(spark: SparkSession, source: str, store: TableStore, sink: BatchSink) -> None:
-    run_stream(read_log_stream(spark, source, 1), sink, f"{store.root}/_stream_checkpoint")
+    run_stream(read_log_stream(spark, source), sink, f"{store.root}/_stream_checkpoint")
 
 
 def stream_city_counts(spark: SparkSession, source: str, root: str) -> DataFrame:
