@@ -22,8 +22,9 @@ from gigbook.llm.batches import in_small_batches
 from gigbook.plans.tables import table_path
 from gigbook.session import staged
 
-# Places that must agree. One of the two fits wherever at most 2 of 13 words in a row were replaced.
-MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
+# Places that must agree. One of them fits wherever up to a fifth of 13 to 25 words in a row were replaced,
+# and so in longer passages too: one half of them has no larger share of replaced words than the whole.
+MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7), (0, 1, 2, 3, 5, 6), (0, 1, 4, 9, 11, 12))
 LEAST_WORDS = 13  # shorter passages are common phrases
 LEAST_SHARE = 0.8  # of the words laid side by side
 BLOCK_CHARS = 16_000_000  # of benchmark text sent to the executors at a time

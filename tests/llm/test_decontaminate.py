@@ -16,6 +16,22 @@ def test_a_mask_fits_around_any_two_replaced_words():
         assert any(not {m + at for m in mask} & set(pair) for mask in MASKS for at in range(13 - mask[-1]))
 
 
+def test_a_mask_fits_wherever_a_fifth_of_the_words_was_replaced():
+    for n in range(13, 26):
+        fits = [sum(1 << m + at for m in mask) for mask in MASKS for at in range(n - mask[-1])]
+        for places in itertools.combinations(range(n), n // 5):
+            replaced = sum(1 << p for p in places)
+            assert any(not fit & replaced for fit in fits), (n, places)
+
+
+def test_finds_every_placement_of_three_replaced_words_in_fifteen():
+    words = text(15)
+    index = Index([(1, " ".join(words))])
+    for places in itertools.combinations(range(15), 3):
+        copy = ["replaced" if at in places else word for at, word in enumerate(words)]
+        assert index.passages(" ".join(copy)) == [(1, 0, 15, 12)], places
+
+
 def test_finds_passages_with_replaced_words():
     items = [(i, text(n)) for i, n in enumerate([8, 12, 13, 20, 60])]
     index = Index([(i, " ".join(w)) for i, w in items])
