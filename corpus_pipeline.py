@@ -21,7 +21,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that stand earlier, exactly or with one word edited."""
+    """Cut lines that stand earlier, exactly or with up to a fifth of the words edited."""
     return line_dedup.drop_repeated_lines(docs)
 
 
