@@ -31,13 +31,3 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(BASE, n), dtype=np.uint64)])
     return mixed((sums[size:] - sums[:-size]) * powers(INVERSE, n - size + 1))
-
-
-def hashes_without_one(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of all words, and one for each word of all others in their order.
-
-    Equal sequences have equal hashes, whichever of the two they come from.
-    """
-    terms = hashes * powers(BASE, len(hashes))
-    sums = np.cumsum(terms, dtype=np.uint64)
-    return mixed(sums[-1:]), mixed(sums - terms + (sums[-1:] - sums) * np.uint64(INVERSE))
