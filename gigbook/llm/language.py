@@ -21,6 +21,7 @@ from gigbook.plans.tables import table_path
 
 UNKNOWN = "und"
 SAMPLE = 2_000  # labelled documents of each language, about; all are taken if there are fewer
+LANGUAGES = 1_000  # that can be learned, the most frequent ones
 ENTRIES = 200_000  # most frequent words and n-grams that the model keeps, over all languages
 LONGEST = 5  # characters in an n-gram
 LEAST_TIMES = 2  # a word seen once may be a slip or a name
@@ -100,9 +101,10 @@ def train(docs: DataFrame, sample: int = SAMPLE, entries: int = ENTRIES) -> Lang
     tasks, and the driver gets no more than ``entries`` words and n-grams.
     """
     known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull())
-    shares = known.groupBy("lang").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share"))
+    shares = known.groupBy("lang").count().orderBy(F.col("count").desc(), "lang").limit(LANGUAGES) \
+        .select("lang", (F.lit(float(sample)) / F.col("count")).alias("share"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    chosen = known.select("doc_id", "lang", "text").join(shares, "lang").where(chance < F.col("share"))
+    chosen = known.select("doc_id", "lang", "text").join(F.broadcast(shares), "lang").where(chance < F.col("share"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
