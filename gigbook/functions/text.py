@@ -161,3 +161,17 @@ def fold_name(name: Column | str) -> Column:
         return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
     return F.pandas_udf(fold, T.StringType())(_col(name))
+
+
+def fold_alias(name: Column | str) -> Column:
+    """A name in lower case without accents and white space, for telling spellings of one name.
+
+    Nonspacing marks are removed from its canonical decomposition. Defined
+    inside for the same reason as in ``fold_name``.
+    """
+
+    def fold(values: pd.Series) -> pd.Series:
+        return values.map(lambda s: None if s is None else "".join(
+            c for c in unicodedata.normalize("NFD", s.lower()) if unicodedata.category(c) != "Mn" and not c.isspace()))
+
+    return F.pandas_udf(fold, T.StringType())(_col(name))

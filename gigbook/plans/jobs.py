@@ -9,15 +9,16 @@ modified. Results are read back from what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigbook import schema
+from gigbook.operators.ordering import number_rows, range_bucket
 from gigbook.plans import load as ld
 from gigbook.plans import reports
 from gigbook.plans.tables import History, log_fields, log_lines, table_path
-from gigbook.session import fresh_work_dir
-from gigbook.sources.log import read_log_text
+from gigbook.session import fresh_work_dir, staged
+from gigbook.sources.log import read_log_text, read_text_lines, split_fields
 from gigbook.sources.reports import write_document
 
 DOCUMENTS = ("listing", "cities", "bands")
@@ -69,9 +70,18 @@ def load_log_at(spark: SparkSession, folder: str) -> DataFrame:
 def load_with_quarantine_at(spark: SparkSession, folder: str) -> DataFrame:
     """Load every good line; bad lines go to the quarantine table."""
     store = history_store(spark, folder)
-    result = ld.load_log(store, log_fields(spark, folder), _log_name(folder),
-                         mode="quarantine", lines=log_lines(spark, folder))
-    return result.concerts
+    return ld.load_log(store, split_fields(log_lines(spark, folder), keep=["line"]), _log_name(folder), mode="quarantine").concerts
+
+
+def load_log_text(store: ld.TableStore, source: str) -> ld.LoadResult:
+    """Append a log given as UTF-8 text files, in the order of their names.
+
+    ``source`` is a folder, a glob or a file. Lines end at a line feed, a carriage
+    return or the two together, and count on from one file to the next. The
+    first bad line, which is recorded with its file, ends the load of all files.
+    """
+    lines = read_text_lines(store.spark, source, any_end=True)
+    return ld.load_log(store, split_fields(lines, keep=["file"]), source)
 
 
 def resume_load_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,3 +166,34 @@ def export_concerts_by_year(h: History, path: str) -> DataFrame:
 
 def export_concerts_by_year_at(spark: SparkSession, folder: str) -> DataFrame:
     return export_concerts_by_year(History.read(spark, folder), fresh_work_dir(spark, "export"))
+
+
+def log_text_lines(h: History) -> DataFrame:
+    """The history as log lines, ``(line_no, line)``: what the loader reads from a line is the concert again.
+
+    Concerts without a stored venue and city have no line, and unknown bands
+    are left out. Placeholders and usual patterns are left empty, as in a log
+    kept by hand.
+    """
+    once = History(h.city, h.venue, h.band, h.concerts())
+
+    def unless(value: str, usual: Column) -> Column:
+        return F.when(F.col(value) == usual, "").otherwise(F.col(value))
+
+    rows = reports.places(once).join(reports.concert_band_names(once), "id", "left").select("id", F.concat_ws(
+        "\t", F.date_format("dateofconcert", schema.DEFAULT_DATE_PATTERN), "city", unless("venue", F.concat(F.lit("?"), "city")),
+        F.coalesce(F.array_join(F.array_compact("band_names"), ", "), F.lit("")), F.when(F.col("canceled"), "true").otherwise(""),
+        F.coalesce(F.col("price_boxoffice").cast("string"), F.lit("")), F.coalesce(F.col("price_preselling").cast("string"), F.lit("")),
+        unless("dateformat", F.lit(schema.DEFAULT_DATE_PATTERN)), F.lit("")).alias("line"))
+    return number_rows(rows, [F.col("id")], [range_bucket("id")], "line_no").select("line_no", "line")
+
+
+def export_log(h: History, path: str) -> DataFrame:
+    """Write the history to ``path`` as a log that can be edited and loaded again; returns its lines."""
+    lines = staged(log_text_lines(h), "log-lines")
+    write_document(lines.sparkSession, lines, path)
+    return lines
+
+
+def export_log_at(spark: SparkSession, folder: str) -> DataFrame:
+    return export_log(History.read(spark, folder), f"{fresh_work_dir(spark, 'log')}/concerts.csv")

@@ -16,6 +16,7 @@ began on and writes only what is missing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from gigbook import schema
 from gigbook.operators.arrays import gather_by_position
 from gigbook.operators.dimensions import new_members, next_id, resolve
 from gigbook.operators.ordering import number_rows, range_bucket
-from gigbook.plans.cleaning import bad_lines, first_error, is_bad, typed_columns
+from gigbook.plans.cleaning import error_of, typed_columns
 from gigbook.plans.tables import History
 from gigbook.session import staged
 from gigbook.sources.store import TableStore
@@ -86,17 +87,21 @@ class LoadPlanner:
         new = new_members(self.items, self.h.band, ["name"], ["line_no", "pos"], next_id(self.h.band))
         return new.select("id", "name")
 
-    def concerts(self, new_city: DataFrame, new_venue: DataFrame, new_band: DataFrame) -> DataFrame:
+    def band_lists(self, new_band: DataFrame) -> DataFrame:
+        """``line_no`` and ``otherbands``, the ids of the line's bands; no row for lines without bands."""
+        item_ids = resolve(self.items, self.h.band, new_band, ["name"], "band_id")
+        return gather_by_position(item_ids, "line_no", "pos", "band_id", "otherbands")
+
+    def concerts(self, new_city: DataFrame, new_venue: DataFrame, new_band: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """One concert for each row; columns of ``rows`` named in ``keep`` stay beside it."""
         pair_ids = resolve(self._pairs_with_city(new_city).withColumnRenamed("venue", "name"), self.h.venue,
                            new_venue, ["name", "cityid"], "venueid") \
             .select("city", F.col("name").alias("venue"), "venueid")
-        item_ids = resolve(self.items, self.h.band, new_band, ["name"], "band_id")
-        lists = gather_by_position(item_ids, "line_no", "pos", "band_id", "otherbands")
-        facts = self.rows.join(pair_ids, ["city", "venue"]).join(lists, "line_no", "left")
+        facts = self.rows.join(pair_ids, ["city", "venue"]).join(self.band_lists(new_band), "line_no", "left")
         numbered = number_rows(facts, [F.col("line_no")], [range_bucket("line_no")], "id", next_id(self.h.concert))
         return numbered.select(
             "id", "dateofconcert", "dateformat", "venueid", "otherbands", "canceled",
-            "price_boxoffice", "price_preselling", F.lit(schema.DEFAULT_CURRENCY).alias("currency"),
+            "price_boxoffice", "price_preselling", F.lit(schema.DEFAULT_CURRENCY).alias("currency"), *keep,
         )
 
 
@@ -108,32 +113,43 @@ def plan_load(rows: DataFrame, h: History) -> LoadPlan:
     return LoadPlan(city=city, venue=venue, band=band, concert=planner.concerts(city, venue, band))
 
 
+def write_new_rows(store: TableStore, planner: LoadPlanner, bands: DataFrame | None = None) -> dict[str, str]:
+    """Write what each table gains into a new folder, parents first, for one commit of all four.
+
+    ``bands`` are the new bands if other rows than the planner's name some too.
+    """
+    frames: dict[str, DataFrame] = {}
+    written: dict[str, str] = {}
+    plans = {"city": planner.cities, "venue": lambda: planner.venues(frames["city"]), "band": lambda: planner.bands() if bands is None else bands,
+             "concert": lambda: planner.concerts(frames["city"], frames["venue"], frames["band"])}
+    for name in schema.HISTORY_ORDER:
+        written[name] = store.write(name, plans[name]())
+        frames[name] = store.spark.read.schema(schema.HISTORY[name]).parquet(written[name])
+    return written
+
+
 # --- the store side ------------------------------------------------------
 
 def history_of(store: TableStore) -> History:
     return History(**{name: store.table(name) for name in schema.HISTORY})
 
 
-def new_store(spark: SparkSession, root: str, folder: str | None = None) -> TableStore:
-    """A store for the four history tables (and a quarantine table).
+def new_store(spark: SparkSession, root: str, folder: str | None = None,
+              more: Mapping[str, T.StructType] | None = None) -> TableStore:
+    """A store for the four history tables, a quarantine table, and the empty tables ``more``.
 
     With ``folder``, the tables start as ``folder/<name>.parquet``, read in
     place and never modified.
     """
     sources = {name: [f"{folder.rstrip('/')}/{name}.parquet"] for name in schema.HISTORY} if folder else {}
-    return TableStore.create(spark, root, {**schema.HISTORY, "quarantine": QUARANTINE}, sources)
+    return TableStore.create(spark, root, {**schema.HISTORY, "quarantine": QUARANTINE, **(more or {})}, sources)
 
 
 @dataclass
 class LoadResult:
     store: TableStore
     concerts: DataFrame      # the appended concert rows
-    first_error: DataFrame   # at most one row: line_no, error of the first bad line
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back (see ``staged``)."""
-    return staged(df)
+    first_error: DataFrame   # at most one row: line_no, error (and file) of the first bad line
 
 
 def _loads(store: TableStore) -> list[dict]:
@@ -179,38 +195,36 @@ def _write_plan(store: TableStore, entry: dict, rows: DataFrame, base: History,
     return store.commit(meta=_record(store, entry))
 
 
-def stage_rows(fields: DataFrame, mode: str = "prefix") -> DataFrame:
-    """The typed rows a load appends, staged in the shared work folder.
+def check_log(fields: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line typed, with its ``error`` (NULL when loadable), staged in the shared work folder.
 
-    Every line is split, checked and typed in one pass and written with its
-    bad-line flag; the rows to load are then cut from that copy. With
-    ``mode='prefix'`` they are the lines before the first bad one (the same
-    rows as ``valid_prefix``), otherwise all good lines (``type_rows``). The
-    first bad line number is read from the staged flag column, and the cut
-    on ``line_no`` is pushed into the Parquet scan.
+    The log is split, checked and typed in this one pass. All that a load
+    needs later, such as the first bad line, is read from the staged copy.
     """
-    checked = _materialize(fields.select(*typed_columns(), is_bad(fields).alias("_bad")))
-    if mode == "prefix":
-        first_bad = checked.where(F.col("_bad")).agg(F.min("line_no")).first()[0]
-        keep = F.lit(True) if first_bad is None else F.col("line_no") < F.lit(first_bad)
-    else:
-        keep = ~F.col("_bad")
-    return checked.where(keep).drop("_bad")
-
-
-def _describe_error(fields: DataFrame) -> dict | None:
-    """The number and error of the first bad line, for the load's entry."""
-    found = first_error(fields).first()
+    return staged(fields.select(*typed_columns(), error_of(fields).alias("error"), *keep), "checked-log")
+
+
+def first_bad(checked: DataFrame, *also: str) -> dict | None:
+    """The first bad line: ``line_no``, ``error`` and the columns ``also``."""
+    found = checked.where("error is not null").agg(F.min_by(F.struct("line_no", "error", *also), "line_no")).first()[0]
     return found.asDict() if found else None
 
 
-def _rows_to_load(fields: DataFrame, mode: str) -> DataFrame:
-    return stage_rows(fields, mode)
+def loadable(checked: DataFrame, stop: dict | None, mode: str = "prefix") -> DataFrame:
+    """The rows to load of a checked log.
+
+    With ``mode='prefix'`` they are the lines before the first bad one,
+    ``stop``, a cut that the Parquet scan makes; otherwise all good lines.
+    """
+    if mode != "prefix":
+        return checked.where("error is null").drop("error")
+    return (checked if stop is None else checked.where(F.col("line_no") < F.lit(stop["line_no"]))).drop("error")
 
 
-def _quarantine_rows(fields: DataFrame, lines: DataFrame) -> DataFrame:
-    bad = bad_lines(fields).select("line_no", "error")
-    return bad.join(lines.select("line_no", "line"), "line_no").select("line_no", "line", "error")
+def stage_rows(fields: DataFrame) -> DataFrame:
+    """The typed rows before the first bad line (the same as ``valid_prefix``), staged."""
+    checked = check_log(fields)
+    return loadable(checked, first_bad(checked))
 
 
 def load_log(
@@ -218,23 +232,41 @@ def load_log(
     fields: DataFrame,
     log_name: str,
     mode: str = "prefix",
-    lines: DataFrame | None = None,
 ) -> LoadResult:
     """Append a split log to the history in ``store``.
 
     ``mode='prefix'`` loads the lines before the first bad one, as a load
     that stops at the first error does; ``mode='quarantine'`` loads every
-    good line and appends the bad ones, with their raw text from ``lines``,
-    to the ``quarantine`` table. Every call is a new load: loading the same
-    log twice doubles its concerts (the dimensions do not change).
+    good line and appends the bad ones to the ``quarantine`` table, with their
+    raw text from a column ``line`` of ``fields``. A column ``file`` names the
+    file of the first bad line. Every call is a new load: loading the same log
+    twice doubles its concerts (the dimensions do not change).
     """
-    rows = _rows_to_load(fields, mode)
     entry = {"id": uuid.uuid4().hex, "log": log_name, "mode": mode, "base_version": store.version,
-             "state": "started", "done": [], "first_error": _describe_error(fields)}
-    store = store.commit(meta=_record(store, entry))
-    quarantine = _quarantine_rows(fields, lines) if mode == "quarantine" and lines is not None else None
+             "state": "started", "done": []}
+    return _load(store, fields, entry)
+
+
+def _load(store: TableStore, fields: DataFrame, entry: dict) -> LoadResult:
+    """Start the load of ``entry``, or go on with it."""
+    also = [c for c in ("line", "file") if c in fields.columns]
+    checked = check_log(fields, also)
+    stop = first_bad(checked, *[c for c in also if c == "file"])
+    if "first_error" not in entry:
+        entry = {**entry, "first_error": stop}
+        store = store.commit(meta=_record(store, entry))
+    quarantine = checked.where("error is not null").select("line_no", "line", "error") \
+        if entry["mode"] == "quarantine" and "line" in also else None
+    rows = loadable(checked, stop, entry["mode"]).drop(*also)
     store = _write_plan(store, entry, rows, history_of(store.at(entry["base_version"])), quarantine)
-    return LoadResult(store, _appended_concerts(store, entry["id"]), first_error(fields))
+    return LoadResult(store, _appended_concerts(store, entry["id"]), _error_row(store, entry["id"]))
+
+
+def _error_row(store: TableStore, load_id: str) -> DataFrame:
+    """The first bad line of a load, from its entry; no row if there is none."""
+    found = next(e for e in _loads(store) if e["id"] == load_id)["first_error"]
+    layout = "line_no bigint, error string" + (", file string" if found and "file" in found else "")
+    return store.spark.createDataFrame([tuple(found.values())] if found else [], layout)
 
 
 def _appended_concerts(store: TableStore, load_id: str) -> DataFrame:
@@ -245,8 +277,7 @@ def _appended_concerts(store: TableStore, load_id: str) -> DataFrame:
     return store.spark.read.schema(schema.CONCERT).parquet(folder)
 
 
-def resume_load(store: TableStore, fields: DataFrame, log_name: str, mode: str = "prefix",
-                lines: DataFrame | None = None) -> LoadResult:
+def resume_load(store: TableStore, fields: DataFrame, log_name: str, mode: str = "prefix") -> LoadResult:
     """Finish the last unfinished load of ``log_name``, or start one.
 
     The plan is recomputed against the tables as of the version the load
@@ -256,14 +287,10 @@ def resume_load(store: TableStore, fields: DataFrame, log_name: str, mode: str =
     """
     mine = [e for e in _loads(store) if e["log"] == log_name]
     if not mine:
-        return load_log(store, fields, log_name, mode, lines)
-    entry = mine[-1]
-    if entry["state"] != "completed":
-        rows = _rows_to_load(fields, entry["mode"])
-        quarantine = (_quarantine_rows(fields, lines)
-                      if entry["mode"] == "quarantine" and lines is not None else None)
-        store = _write_plan(store, entry, rows, history_of(store.at(entry["base_version"])), quarantine)
-    return LoadResult(store, _appended_concerts(store, entry["id"]), first_error(fields))
+        return load_log(store, fields, log_name, mode)
+    if mine[-1]["state"] != "completed":
+        return _load(store, fields, mine[-1])
+    return LoadResult(store, _appended_concerts(store, mine[-1]["id"]), _error_row(store, mine[-1]["id"]))
 
 
 def clear_tables(store: TableStore) -> TableStore:

@@ -71,18 +71,18 @@ def concert_view(h: History) -> DataFrame:
     )
 
 
-def city_counts(h: History) -> DataFrame:
-    """Joined concert rows per exact city name: n and held."""
+def city_counts(h: History, per_venue: DataFrame | None = None) -> DataFrame:
+    """Joined concert rows per exact city name: n and held. ``per_venue`` has them counted already."""
     return (
-        concerts_per_venue(h).join(venue_places(h), "venueid")
+        (concerts_per_venue(h) if per_venue is None else per_venue).join(venue_places(h), "venueid")
         .groupBy(F.col("city").alias("name"))
         .agg(F.sum("n").cast("bigint").alias("n"), F.sum("held").cast("bigint").alias("held"))
     )
 
 
-def top_cities(h: History, k: int = 20) -> DataFrame:
+def top_cities(h: History, k: int = 20, per_venue: DataFrame | None = None) -> DataFrame:
     """The k cities with most concert rows; ties by name descending."""
-    counts = city_counts(h)
+    counts = city_counts(h, per_venue)
     return top_k(counts, [F.col("n").desc(), F.col("name").desc()], k).select("rank", "name", "n")
 
 
@@ -94,17 +94,20 @@ def venue_ranking(h: History, k: int = 20) -> DataFrame:
     return top_k(counts, order, k).select("rank", "venue", "city", F.col("n").cast("bigint"))
 
 
-def band_mention_counts(h: History) -> DataFrame:
-    """Mentions per known band id: every list element, repeats included."""
-    mentions = h.concert.select(F.explode("otherbands").alias("band_id"))
-    counts = mentions.groupBy("band_id").agg(F.count(F.lit(1)).alias("n"))
+def mentions_per_band(h: History) -> DataFrame:
+    """Mentions per band id, known or not: every list element, repeats included."""
+    return h.concert.select(F.explode("otherbands").alias("band_id")).groupBy("band_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def band_mention_counts(h: History, per_band: DataFrame | None = None) -> DataFrame:
+    """Mentions per known band with its name. ``per_band`` has them counted already."""
     names = h.bands().select(F.col("id").alias("band_id"), "name")
-    return counts.join(names, "band_id")
+    return (mentions_per_band(h) if per_band is None else per_band).join(names, "band_id")
 
 
-def top_bands(h: History, k: int = 20) -> DataFrame:
+def top_bands(h: History, k: int = 20, per_band: DataFrame | None = None) -> DataFrame:
     """The k bands with most mentions; ties by name descending, then id."""
-    counts = band_mention_counts(h)
+    counts = band_mention_counts(h, per_band)
     order = [F.col("n").desc(), F.col("name").desc(), F.col("band_id").asc()]
     return top_k(counts, order, k).select("rank", "name", "n")
 
@@ -122,15 +125,16 @@ def concert_band_names(h: History) -> DataFrame:
 
 
 def listing(h: History) -> DataFrame:
-    """All joined concerts newest first, numbered by ``seq`` from 1.
+    """All joined concerts newest first, numbered by ``seq`` from 1."""
+    return newest_first(shown(h))
 
-    Order: date descending, then concert id descending. Numbering is split
-    by date and id range, so one busy date does not land in one task.
-    """
+
+def shown(h: History) -> DataFrame:
+    """Each joined concert as the listing shows it, in no order."""
     rows = places(h).select(
         "id", "dateofconcert", "dateformat", "city", "venue", "otherbands", "canceled")
     names = concert_band_names(h)
-    formatted = rows.join(names, "id", "left").select(
+    return rows.join(names, "id", "left").select(
         "id", "dateofconcert",
         fx.format_date("dateofconcert", "dateformat").alias("date_text"),
         "city",
@@ -139,44 +143,47 @@ def listing(h: History) -> DataFrame:
         F.when(F.col("canceled"), F.lit(schema.CANCELED_MARK)).otherwise(F.lit("")).alias("status"),
         "canceled",
     )
-    numbered = number_rows(
-        formatted,
+
+
+def newest_first(rows: DataFrame) -> DataFrame:
+    """Number the listing's rows by date descending, then concert id descending.
+
+    Numbering is split by date and id range, so one busy date does not land in one task.
+    """
+    return number_rows(
+        rows,
         order=[F.col("dateofconcert").desc(), F.col("id").desc()],
         buckets=[Bucket(F.col("dateofconcert"), ascending=False),
                  range_bucket("id", ID_BUCKET_WIDTH, ascending=False)],
         name="seq",
     )
-    return numbered
 
 
 def listing_rows(h: History) -> DataFrame:
     return listing(h).select("seq", "dateofconcert", "date_text", "city", "venue", "bands", "status")
 
 
-def with_sections(numbered: DataFrame) -> DataFrame:
-    """Add ``year``, ``starts`` (1 where a heading goes) and ``section``.
+def year_headings(numbered: DataFrame) -> DataFrame:
+    """``seq``, ``year``, ``starts`` (1 where a heading goes) and ``section`` of each row, staged.
+
+    Only two narrow columns of the listing go through the windows.
 
     A heading comes before the first row and before every row whose year
     label differs from the previous row's in ``seq`` order.
     """
-    labelled = numbered.withColumn("year", fx.year_label("date_text"))
+    labelled = numbered.select("seq", fx.year_label("date_text").alias("year"))
     buckets = [range_bucket("seq", SEQ_BUCKET_WIDTH)]
     with_prev = previous_value(labelled, F.col("year"), [F.col("seq")], F.col("seq"), buckets, "_prev_year")
     starts = with_prev.withColumn(
         "starts",
         F.when(F.col("_prev_year").isNull() | (F.col("_prev_year") != F.col("year")), F.lit(1)).otherwise(F.lit(0)),
     ).drop("_prev_year")
-    return running_total(starts, F.col("starts"), [F.col("seq")], buckets, "section")
-
-
-def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write a result that several later steps read once (see ``staged``)."""
-    return staged(df)
+    return staged(running_total(starts, F.col("starts"), [F.col("seq")], buckets, "section"), "headings")
 
 
 def year_sections(h: History, spark: SparkSession) -> DataFrame:
     """One row per year heading of the listing: its rows' seq range and count."""
-    sections = with_sections(_materialize(spark, listing_rows(h)))
+    sections = year_headings(staged(listing_rows(h).select("seq", "date_text"), "listing"))
     return sections.groupBy("section").agg(
         F.first("year").alias("year"),  # one label per section by construction
         F.min("seq").alias("first_seq"),
@@ -186,15 +193,19 @@ def year_sections(h: History, spark: SparkSession) -> DataFrame:
 
 
 def listing_lines(h: History, spark: SparkSession) -> DataFrame:
-    """The listing document as ``(line_no, line)``.
+    """The listing document as ``(line_no, line)``."""
+    return document_of(staged(listing(h), "listing"))
+
+
+def document_of(numbered: DataFrame) -> DataFrame:
+    """The document of a staged listing.
 
     A sentence with the held total, an empty line, two header lines, then
     the rows under one-cell bold year headings, then one empty line.
     """
-    numbered = _materialize(spark, listing(h))
-    sections = with_sections(numbered)
+    sections = year_headings(numbered)
     row_no = F.lit(4) + F.col("seq") + F.col("section")
-    body = sections.select(
+    body = numbered.join(sections, "seq").select(
         F.explode(F.array(
             F.when(F.col("starts") == 1, F.struct((row_no - 1).alias("line_no"),
                                                   F.concat(F.lit("| **"), F.col("year"), F.lit("** |")).alias("line"))),
@@ -245,7 +256,7 @@ def city_listing(h: History, spark: SparkSession, city: str) -> DataFrame:
 
 def listing_lines_by_year(h: History, spark: SparkSession) -> DataFrame:
     """One listing document per year label: ``(year_label, line_no, line)``."""
-    numbered = _materialize(spark, listing(h)).withColumn("year_label", fx.year_label("date_text"))
+    numbered = staged(listing(h)).withColumn("year_label", fx.year_label("date_text"))
     within = number_rows(
         numbered, order=[F.col("seq")], buckets=[range_bucket("seq", SEQ_BUCKET_WIDTH)],
         name="pos", partition=["year_label"],
@@ -306,16 +317,3 @@ def format_dates(h: History) -> DataFrame:
     text = fx.format_date("dateofconcert", "dateformat")
     return h.concerts().select(
         "id", "dateofconcert", "dateformat", text.alias("date_text"), fx.year_label(text).alias("year"))
-
-
-def documents(h: History, spark: SparkSession) -> DataFrame:
-    """The three standing documents as ``(document, line_no, line)``."""
-    parts = [
-        listing_lines(h, spark).withColumn("document", F.lit("listing")),
-        ranking_lines(top_cities(h), schema.CITY_TITLE).withColumn("document", F.lit("cities")),
-        ranking_lines(top_bands(h), schema.BAND_TITLE).withColumn("document", F.lit("bands")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("document", "line_no", "line")

@@ -22,18 +22,20 @@ def strip_carriage_return(line):
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
+def split_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Split ``(line_no, line)`` rows into numbered fields.
 
     A line is cut at its first eight tabs; further tabs stay in the last
     field (the note). An empty field is ``''`` and a field the line does not
-    have is NULL, so short lines stay visible.
+    have is NULL, so short lines stay visible. Columns named in ``keep``, such
+    as the line itself or its file, stay beside the fields.
     """
     parts = F.split(strip_carriage_return(F.col("line")), "\t", MAX_FIELDS)
     return lines.select(
         F.col("line_no").cast("bigint").alias("line_no"),
         F.size(parts).cast("int").alias("n_fields"),
         *[F.get(parts, i).alias(name) for i, name in enumerate(schema.LOG_FIELDS)],
+        *keep,
     )
 
 
@@ -54,12 +56,14 @@ def read_log_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return read_text_lines(spark, paths).select("line_no", "line")
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str], per_file: bool = False) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str], per_file: bool = False,
+                    any_end: bool = False) -> DataFrame:
     """Read text files as ``(file, line_no, line)``; with ``per_file`` each file's lines count from 1.
 
     Files are taken in path order and lines in their order within a file;
     ``line_no`` counts from 1 without gaps. Only ``\\n`` ends a line, so a
-    final ``\\r`` stays on the line for ``split_fields`` to remove.
+    final ``\\r`` stays on the line for ``split_fields`` to remove. With
+    ``any_end``, lines end at ``\\n``, ``\\r`` or the two together.
 
     Numbering is parallel: each file split is read in order by one task, so
     ``monotonically_increasing_id`` is consecutive inside a split. A small
@@ -68,8 +72,9 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], per_file: b
     """
     if isinstance(paths, str):
         paths = [paths]
+    reader = spark.read if any_end else spark.read.option("lineSep", "\n")
     raw = (
-        spark.read.option("lineSep", "\n").text(list(paths))
+        reader.text(list(paths))
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("_file"),

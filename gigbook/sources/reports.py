@@ -42,8 +42,8 @@ def write_document(spark: SparkSession, lines: DataFrame, path: str) -> str:
     return path
 
 
-def write_documents(spark: SparkSession, lines: DataFrame, label: str, folder: str) -> str:
-    """Write one text file for each value of ``label``, named by it, from ``(label, line_no, line)`` rows.
+def write_documents(spark: SparkSession, lines: DataFrame, label: str, folder: str, suffix: str = ".md") -> str:
+    """Write one text file for each value of ``label``, named by it and ``suffix``, from ``(label, line_no, line)`` rows.
 
     Characters that file names can't hold, such as ``/``, are written as ``%2F``.
     """
@@ -54,7 +54,7 @@ def write_documents(spark: SparkSession, lines: DataFrame, label: str, folder: s
     for status in fs.listStatus(made):
         name = status.getPath().getName()
         if status.isDirectory():
-            _join(spark, status.getPath(), f"{folder.rstrip('/')}/{name.partition('=')[2]}.md")
+            _join(spark, status.getPath(), f"{folder.rstrip('/')}/{name.partition('=')[2]}{suffix}")
     fs.delete(made, True)
     return folder
 

@@ -171,18 +171,21 @@ class TableStore:
         meta: Mapping | None = None,
         folders: Mapping[str, str] | None = None,
         written: Mapping[str, str] | None = None,
+        keep: Mapping[str, Sequence[str]] | None = None,
     ) -> "TableStore":
         """Write data, then make it visible in one new version.
 
         ``append`` adds rows to tables; ``replace`` sets a table's rows (None
         empties it, keeping the schema); ``meta`` updates free-form entries;
         ``folders`` names the data folder to use for a table's new rows;
-        ``written`` appends folders already filled by ``write``.
+        ``written`` appends folders already filled by ``write``; ``keep`` names
+        the data files that a replaced table keeps beside its new rows.
         Returns the store at the new version.
         """
         tables = json.loads(json.dumps(self.manifest["tables"]))
         for name, df in (replace or {}).items():
-            tables[name]["paths"] = [] if df is None else [self._write(name, df, (folders or {}).get(name))]
+            new = [] if df is None else [self._write(name, df, (folders or {}).get(name))]
+            tables[name]["paths"] = [*(keep or {}).get(name, []), *new]
         for name, df in (append or {}).items():
             tables[name]["paths"].append(self._write(name, df, (folders or {}).get(name)))
         for name, path in (written or {}).items():

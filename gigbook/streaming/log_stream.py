@@ -26,7 +26,7 @@ from gigbook import schema
 from gigbook.functions import text as fx
 from gigbook.operators.ordering import range_bucket, running_total
 from gigbook.plans import load as ld
-from gigbook.plans.cleaning import bad_lines, good_lines, typed_columns
+from gigbook.plans.cleaning import bad_lines, good_lines
 from gigbook.sources.log import split_fields
 from gigbook.session import fresh_work_dir
 from gigbook.sources.store import TableStore
@@ -162,8 +162,7 @@ def _date(text: str | None):
 
 def quarantine_sink(root: str) -> BatchSink:
     def apply(store: TableStore, batch: DataFrame, batch_id: int) -> TableStore:
-        bad = bad_lines(split_fields(batch)).select("line_no", "error")
-        rows = bad.join(batch.select("line_no", "line"), "line_no").select("line_no", "line", "error")
+        rows = bad_lines(split_fields(batch, keep=["line"])).select("line_no", "line", "error")
         return store.commit(append={"quarantine": rows}, meta=sink.progress(store, batch_id))
     sink = BatchSink(root, "quarantine", apply)
     return sink
@@ -179,23 +178,9 @@ def load_sink(root: str) -> BatchSink:
         state = store.meta.get("load", {})
         if state.get("stopped"):
             return store.commit(meta=sink.progress(store, batch_id))
-        fields = split_fields(batch)
-        first_bad = bad_lines(fields).agg(F.min_by(F.struct("line_no", "error"), "line_no")).first()[0]
-        keep = fields if first_bad is None else fields.where(F.col("line_no") < F.lit(first_bad["line_no"]))
-        rows = ld._materialize(keep.select(*typed_columns()))
-        planner = ld.LoadPlanner(rows, ld.history_of(store))
-        written, frames = {}, {}
-        for name in schema.HISTORY_ORDER:
-            if name == "city":
-                df = planner.cities()
-            elif name == "venue":
-                df = planner.venues(frames["city"])
-            elif name == "band":
-                df = planner.bands()
-            else:
-                df = planner.concerts(frames["city"], frames["venue"], frames["band"])
-            written[name] = store.write(name, df)
-            frames[name] = batch.sparkSession.read.schema(schema.HISTORY[name]).parquet(written[name])
+        checked = ld.check_log(split_fields(batch))
+        first_bad = ld.first_bad(checked)
+        written = ld.write_new_rows(store, ld.LoadPlanner(ld.loadable(checked, first_bad), ld.history_of(store)))
         extra = {"stopped": first_bad is not None}
         if first_bad is not None:
             extra.update(first_bad_line=first_bad["line_no"], first_error=first_bad["error"])
