@@ -13,6 +13,7 @@ counts of the shards and scores the frequent phrases.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,20 @@ class Side:
         return tuple(a[real] for a in (both[first] >> 32, word, self.step[rows[order[first]]], before, size))
 
 
+class Level(NamedTuple):
+    """All phrases of one length in a shard."""
+
+    words: np.ndarray  # a row of word numbers for each phrase
+    times: np.ndarray
+    shorter: np.ndarray  # the phrase of the length before that it extends, in ascending order
+    added: np.ndarray  # the word that extends it
+
+
+def on_left(size: int) -> bool:
+    """Whether phrases of this length come from shorter ones by a word on the left; the sides take turns."""
+    return size % 2 == 0
+
+
 class PhraseIndex:
     """A shard's words, indexed in both directions. ``ids`` are word numbers from 1, with 0 for breaks, also at the end."""
 
@@ -91,74 +106,115 @@ class PhraseIndex:
         self.left, self.right = Side(ids, depth), Side(ids[::-1], depth)
         self.sizes = np.bincount(ids)
 
-    def phrases(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length the phrases, a row of word numbers each, and their counts."""
+    def phrases(self, longest: int) -> Iterator[Level]:
+        """The phrases of each length, from one word on."""
         word = np.flatnonzero(self.sizes)[1:]
         width = self.sizes[word]
         here = there = (np.cumsum(self.sizes) - self.sizes)[word]
         found = word[:, None]
-        yield found, width
+        yield Level(found, width, np.arange(len(word)), word)
         for size in range(2, longest + 1):
-            # Words are added on either side in turn.
-            side = self.left if size % 2 == 0 else self.right
-            start, other = (here, there) if size % 2 == 0 else (there, here)
+            side = self.left if on_left(size) else self.right
+            start, other = (here, there) if on_left(size) else (there, here)
             old, word, start, before, width = side.extend(start, width)
             other = other[old] + before
-            here, there = (start, other) if size % 2 == 0 else (other, start)
-            found = np.column_stack([word, found[old]] if size % 2 == 0 else [found[old], word])
-            yield found, width
+            here, there = (start, other) if on_left(size) else (other, start)
+            found = np.column_stack([word, found[old]] if on_left(size) else [found[old], word])
+            yield Level(found, width, old, word)
+
 
+COUNTS = "key string, n bigint, longer string"  # short rows, as there are many: the key is the phrase, a tab and the language
 
-def phrase_counts(docs: DataFrame, longest: int = LONGEST, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """``lang``, ``size``, ``phrase`` and ``n``, its places in all documents, for each phrase of up to ``longest`` words.
 
-    Size 0 has the number of all words of a language.
+class Shard:
+    """Collects texts, and lists their phrases in the layout of ``COUNTS``."""
+
+    def __init__(self) -> None:
+        self.ids: dict[str, dict[bytes, int]] = {}  # of each language
+        self.names: list[bytes] = [BREAK]
+        self.parts: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, lang: str, text: str | None) -> None:
+        ids = self.ids.setdefault(lang, {BREAK: 0})
+        found = tokens(text)
+        for word in set(found).difference(ids):
+            ids[word] = len(self.names)
+            self.names.append(word)
+        self.parts.append(np.fromiter(map(ids.__getitem__, found), np.int64, len(found)))
+        self.size += len(found)
+
+    def counts(self, longest: int, least: int) -> Iterator[pa.RecordBatch]:
+        """All phrases but the longest have a row each.
+
+        One of the longest is only worth a row if the shorter one that it extends
+        is frequent. If that is so in this shard already, it has a row; otherwise
+        it waits in the row of the shorter one. That has ``longer`` then, the added
+        word for each place: fewer than ``least`` words.
+        """
+        index = PhraseIndex(np.concatenate(self.parts), longest)
+        words = pa.array(self.names, pa.binary()).cast(pa.string())
+        lang_of = np.zeros(len(self.names), np.int32)
+        for i, ids in enumerate(self.ids.values()):
+            lang_of[np.fromiter(ids.values(), np.int64, len(ids))] = i
+        ends = pc.binary_join_element_wise("", pa.array(list(self.ids), pa.string()), "\t")
+
+        def rows(key: pa.Array, n: np.ndarray, longer: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
+            longer = pa.nulls(len(key), pa.string()) if longer is None else longer
+            made = pa.RecordBatch.from_arrays([key, pa.array(n.astype(np.int64)), longer], ["key", "n", "longer"])
+            for at in range(0, len(key), 1 << 16):
+                yield made.slice(at, 1 << 16)
+
+        def keys(found: np.ndarray) -> pa.Array:
+            phrase = pc.binary_join_element_wise(*(words.take(pa.array(c)) for c in found.T), " ")
+            return pc.binary_join_element_wise(phrase, ends.take(pa.array(lang_of[found[:, 0]])), "")
+
+        yield from rows(ends, np.bincount(lang_of[1:], index.sizes[1:], len(ends)))
+        *levels, last = index.phrases(longest)
+        for level in levels[:-1]:
+            yield from rows(keys(level.words), level.times)
+        level = levels[-1]
+        waits = level.times[last.shorter] < least
+        added = np.repeat(last.added[waits], last.times[waits])
+        cuts = np.cumsum(np.bincount(np.repeat(last.shorter[waits], last.times[waits]), minlength=len(level.times)))
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], cuts]).astype(np.int32)), words.take(pa.array(added)))
+        yield from rows(keys(level.words), level.times, pc.binary_join(lists, " "))
+        yield from rows(keys(last.words[~waits]), last.times[~waits])
+
+
+def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_TIMES, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """``lang``, ``size``, ``phrase`` and ``n``, its places in all documents, for each phrase with ``n >= least``.
+
+    Phrases have up to ``longest`` words, at least 2. Size 0 has the number of all words of a language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, dict[bytes, int]] = {}
-        parts: list[np.ndarray] = []
-        size = 0
-        names: list[bytes] = [BREAK]
-
-        def shard() -> Iterator[pa.RecordBatch]:
-            index = PhraseIndex(np.concatenate(parts), longest)
-            words = pa.array(names, pa.binary()).cast(pa.string())
-            codes = {lang: i for i, lang in enumerate(known)}
-            lang_of = np.zeros(len(names), np.int32)
-            for lang, ids in known.items():
-                lang_of[np.fromiter(ids.values(), np.int64, len(ids))] = codes[lang]
-            langs = pa.array(list(known), pa.string())
-            totals = np.bincount(lang_of[1:], index.sizes[1:], len(langs)).astype(np.int64)
-            yield batch_of(langs, 0, pa.array([""] * len(langs)), totals)
-            for found, times in index.phrases(longest):
-                for at in range(0, len(found), 1 << 16):
-                    some = found[at:at + (1 << 16)]
-                    text = pc.binary_join_element_wise(*(words.take(pa.array(c)) for c in some.T), " ")
-                    yield batch_of(langs.take(pa.array(lang_of[some[:, 0]])), some.shape[1], text, times[at:at + (1 << 16)])
-
+        shard = Shard()
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                ids = known.setdefault(lang, {BREAK: 0})
-                found = tokens(text)
-                for word in set(found).difference(ids):
-                    ids[word] = len(names)
-                    names.append(word)
-                parts.append(np.fromiter(map(ids.__getitem__, found), np.int64, len(found)))
-                size += len(found)
-                if size >= shard_words:
-                    yield from shard()
-                    known, parts, size, names = {}, [], 0, [BREAK]
-        if parts:
-            yield from shard()
-
-    def batch_of(lang: pa.Array, size: int, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [lang, pa.array(np.full(len(lang), size, np.int32)), phrase, pa.array(n.astype(np.int64))], ["lang", "size", "phrase", "n"])
-
-    rows = in_small_batches(docs).select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    return rows.mapInArrow(count, "lang string, size int, phrase string, n bigint") \
-        .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+                shard.add(lang, text)
+                if shard.size >= shard_words:
+                    yield from shard.counts(longest, least)
+                    shard = Shard()
+        if shard.size:
+            yield from shard.counts(longest, least)
+
+    rows = in_small_batches(docs).select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(count, COUNTS)
+    # A phrase has one short row a shard at most. The hash isn't shuffled; it makes the window's sort compare numbers.
+    same = Window.partitionBy("hash", "key")
+    phrase = F.substring_index("key", "\t", 1)  # no word holds a tab
+    size = F.when(phrase == "", 0).otherwise(F.length(phrase) - F.length(F.replace(phrase, F.lit(" "), F.lit(""))) + 1)
+    frequent = staged(rows.repartition("key").withColumn("hash", F.xxhash64("key")).withColumn("total", F.sum("n").over(same))
+                      .select(F.expr("substr(key, length(substring_index(key, '\t', 1)) + 2)").alias("lang"),
+                              size.alias("size"), phrase.alias("phrase"), "n", "longer", "total")
+                      .where(F.col("size").isin(0, longest) | (F.col("total") >= least)).drop("total"), "frequent-phrases")
+    key = ["lang", "size", "phrase"]
+    released = frequent.where("longer != ''").select("lang", "phrase", F.explode(F.split("longer", " ")).alias("word")) \
+        .select("lang", F.lit(longest).alias("size"),
+                (F.concat_ws(" ", "word", "phrase") if on_left(longest) else F.concat_ws(" ", "phrase", "word")).alias("phrase"),
+                F.lit(1).cast("bigint").alias("n"))
+    return frequent.select(*key, "n").unionByName(released).groupBy(*key).agg(F.sum("n").alias("n")) \
+        .where((F.col("size") == 0) | (F.col("n") >= least))
 
 
 def _exact(number: Column) -> Column:
@@ -177,7 +233,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_TIM
     covers ``cover`` percent of its places. ``n`` is the number of all words of
     the language. Null texts are empty, and a null language is ``und``.
     """
-    counts = staged(phrase_counts(docs, longest).where((F.col("size") == 0) | (F.col("n") >= least)), "phrases")
+    counts = staged(phrase_counts(docs, longest, least), "phrases")
     # Parts stand at least as often as the whole, so they are all in here too.
     phrases = counts.where(F.col("size") > 0)
     found = counts.where(F.col("size") > 1).withColumn("words", F.split("phrase", " "))

@@ -58,14 +58,16 @@ def test_same_as_plain_counts(spark):
 def test_intervals_hold_all_places(ids, longest):
     ids = [*ids, 0]
     want = [Counter(tuple(ids[i:i + n]) for i in range(len(ids) - n + 1) if 0 not in ids[i:i + n]) for n in range(1, longest + 1)]
-    found = [dict(zip(map(tuple, p.tolist()), n.tolist())) for p, n in phrases.PhraseIndex(np.array(ids), longest).phrases(longest)]
+    found = [dict(zip(map(tuple, p.words.tolist()), p.times.tolist())) for p in phrases.PhraseIndex(np.array(ids), longest).phrases(longest)]
     assert found == [dict(c) for c in want]
 
 
 def test_shards_add_up(spark):
     rows = [("de", f"a b{i % 3} c. d e f{i % 2}") for i in range(40)]
-    one, many = (sorted(map(tuple, phrases.phrase_counts(table(spark, rows), shard_words=n).collect())) for n in (1000, 5))
-    assert one == many and ("de", 2, "d e", 40) in one and ("de", 0, "", 240) in one
+    for longest, least in ((2, 1), (3, 12), (3, 30), (4, 15)):
+        one, some, many = (sorted(map(tuple, phrases.phrase_counts(table(spark, rows), longest, least, n).collect())) for n in (1000, 50, 5))
+        assert one == some == many and ("de", 2, "d e", 40) in one and ("de", 0, "", 240) in one
+        assert (("de", 3, "d e f1", 20) in one) == (longest > 2 and least <= 20)
 
 
 def test_scores_past_64_bits(spark):
