@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gigbook.llm.batches import in_small_batches
-from gigbook.llm.byte_bpe import Kept, WordCoder
+from gigbook.llm.byte_bpe import Kept, cut_words
 from gigbook.plans.tables import table_path
 from gigbook.session import fresh_work_dir
 
@@ -29,23 +31,54 @@ TOKENIZER = "byte_bpe_50k.json"
 END = 0  # closes every document
 BLOCK_IDS = 1 << 20
 SYMBOLS = 1 << 16  # a block's ids and rules together, so that a symbol takes two bytes
-LEAST_TIMES = 64  # a pair must stand this often to be worth a rule
-LEAST_GAIN = 0.005  # of the symbols; a round of replacements that saves less is the last
+KEPT_BYTES = 200_000_000  # of encoded words in a worker
+ENTRY_BYTES = 150  # that Python takes for each
+LEAST_TIMES = 5  # a rule takes eight bytes, and each place where it is used saves two
 SCHEMA = "first_doc bigint, doc_ids array<bigint>, ends array<bigint>, n_ids bigint, base int, rules binary, lengths binary, symbols binary"
 
 
+class BatchCoder:
+    """Encodes texts with the tokenizers library, each different word once.
+
+    The words of a batch that aren't known yet are encoded in one call.
+    """
+
+    def __init__(self, model: str) -> None:
+        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer.encode_special_tokens = True
+        self.size = self.tokenizer.get_vocab_size()
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}  # first words of texts, and words after a space
+        self.kept = 0
+
+    def learn(self, words: list[str], before: str, known: dict[str, bytes]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast([before + w for w in words], add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+            self.kept += len(word) + len(known[word]) + ENTRY_BYTES
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, and the end id."""
+        if self.kept > KEPT_BYTES:
+            self.kept = 0
+            for known in self.known:
+                known.clear()
+        first, later = self.known
+        cut = [cut_words(text) for text in texts]
+        self.learn([w for w in {words[0] for words in cut} if w not in first], "", first)
+        self.learn([w for w in set(chain.from_iterable(islice(words, 1, None) for words in cut)) if w not in later], " ", later)
+        end = END.to_bytes(4, "little")
+        return [np.frombuffer(b"".join([first[words[0]], *map(later.__getitem__, islice(words, 1, None)), end]), "<u4") for words in cut]
+
+
 @lru_cache(maxsize=1)
-def word_coder(model: str) -> tuple[WordCoder, int]:
-    """An encoder for each worker, which keeps its words from batch to batch, and the size of the vocabulary."""
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.encode_special_tokens = True
-    return WordCoder(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()), \
-        tokenizer.get_vocab_size()
+def batch_coder(model: str) -> BatchCoder:
+    """One encoder for each worker, which keeps its words from batch to batch."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses a task for each core
+    return BatchCoder(model)
 
 
 def encode(text: str, model: str) -> np.ndarray:
     """The ids of a text, and the end id."""
-    return np.frombuffer(word_coder(model)[0].encode(text) + END.to_bytes(4, "little"), "<u4")
+    return batch_coder(model).encode([text])[0]
 
 
 def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,9 +86,7 @@ def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.nda
     rules: list[np.ndarray] = []
     size = np.ones(base, np.uint32)
     free = SYMBOLS - base
-    before = np.inf
-    while free and len(ids) < before * (1 - LEAST_GAIN):
-        before = len(ids)
+    while free:
         codes = ids[:-1] * np.uint32(SYMBOLS) + ids[1:]
         pairs, times = np.unique(codes, return_counts=True)
         often = np.flatnonzero(times >= LEAST_TIMES)
@@ -109,7 +140,8 @@ def write_token_files(docs: DataFrame, path: str, model: str) -> None:
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names, parts, size = [], [], 0
-        base = word_coder(model)[1]
+        coder = batch_coder(model)
+        base = coder.size
 
         def block() -> pd.DataFrame:
             ids = np.concatenate(parts)
@@ -118,10 +150,10 @@ def write_token_files(docs: DataFrame, path: str, model: str) -> None:
             return pd.DataFrame([row], columns=["first_doc", "doc_ids", "ends", "n_ids", "base", "rules", "lengths", "symbols"])
 
         for batch in batches:
-            for doc, text in zip(batch["doc"], batch["text"]):
+            for doc, ids in zip(batch["doc"], coder.encode(batch["text"].tolist())):
                 names.append(doc)
-                parts.append(encode(text, model))
-                size += len(parts[-1])
+                parts.append(ids)
+                size += len(ids)
                 if size >= BLOCK_IDS:
                     yield block()
                     names, parts, size = [], [], 0
