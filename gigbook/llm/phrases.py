@@ -30,7 +30,7 @@ LEAST_TIMES = 10
 COVER = 50  # percent of a phrase's places; if a longer phrase covers as many, only that is kept
 BEST = 2000  # phrases of each language
 UNKNOWN = "und"
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 21
 PRE_RANKS = 32  # groups of a language's phrases that are ranked by themselves first
 SCALE = 1_000_000
 BREAK = b"."  # stands for every mark that ends a piece; no word holds one
@@ -150,7 +150,8 @@ class Shard:
         One of the longest is only worth a row if the shorter one that it extends
         is frequent. If that is so in this shard already, it has a row; otherwise
         it waits in the row of the shorter one. That has ``longer`` then, the added
-        word for each place: fewer than ``least`` words.
+        word for each place: fewer than ``least`` words. Only the longest phrases
+        and the totals have no ``longer``.
         """
         index = PhraseIndex(np.concatenate(self.parts), longest)
         words = pa.array(self.names, pa.binary()).cast(pa.string())
@@ -159,8 +160,10 @@ class Shard:
             lang_of[np.fromiter(ids.values(), np.int64, len(ids))] = i
         ends = pc.binary_join_element_wise("", pa.array(list(self.ids), pa.string()), "\t")
 
-        def rows(key: pa.Array, n: np.ndarray, longer: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
-            longer = pa.nulls(len(key), pa.string()) if longer is None else longer
+        nothing = pa.scalar(None, pa.string())
+
+        def rows(key: pa.Array, n: np.ndarray, longer: pa.Array | pa.Scalar = nothing) -> Iterator[pa.RecordBatch]:
+            longer = pa.repeat(longer, len(key)) if isinstance(longer, pa.Scalar) else longer
             made = pa.RecordBatch.from_arrays([key, pa.array(n.astype(np.int64)), longer], ["key", "n", "longer"])
             for at in range(0, len(key), 1 << 16):
                 yield made.slice(at, 1 << 16)
@@ -172,7 +175,7 @@ class Shard:
         yield from rows(ends, np.bincount(lang_of[1:], index.sizes[1:], len(ends)))
         *levels, last = index.phrases(longest)
         for level in levels[:-1]:
-            yield from rows(keys(level.words), level.times)
+            yield from rows(keys(level.words), level.times, pa.scalar("", pa.string()))
         level = levels[-1]
         waits = level.times[last.shorter] < least
         added = np.repeat(last.added[waits], last.times[waits])
@@ -205,9 +208,9 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_TI
     phrase = F.substring_index("key", "\t", 1)  # no word holds a tab
     size = F.when(phrase == "", 0).otherwise(F.length(phrase) - F.length(F.replace(phrase, F.lit(" "), F.lit(""))) + 1)
     frequent = staged(rows.repartition("key").withColumn("hash", F.xxhash64("key")).withColumn("total", F.sum("n").over(same))
-                      .select(F.expr("substr(key, length(substring_index(key, '\t', 1)) + 2)").alias("lang"),
-                              size.alias("size"), phrase.alias("phrase"), "n", "longer", "total")
-                      .where(F.col("size").isin(0, longest) | (F.col("total") >= least)).drop("total"), "frequent-phrases")
+                      .where(F.col("longer").isNull() | (F.col("total") >= least)).select("key", "n", "longer"), "frequent-phrases") \
+        .select(F.expr("substr(key, length(substring_index(key, '\t', 1)) + 2)").alias("lang"),
+                size.alias("size"), phrase.alias("phrase"), "n", "longer")
     key = ["lang", "size", "phrase"]
     released = frequent.where("longer != ''").select("lang", "phrase", F.explode(F.split("longer", " ")).alias("word")) \
         .select("lang", F.lit(longest).alias("size"),
