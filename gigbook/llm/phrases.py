@@ -44,17 +44,16 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 def suffix_order(ids: np.ndarray, depth: int) -> np.ndarray:
-    """The places of ``ids`` (cyclic), sorted by at least ``depth`` symbols from each on."""
+    """The places of ``ids`` (cyclic), sorted by at least ``depth`` symbols from each on, 2 or more."""
     rank, known = ids.astype(np.int64), 1
     while True:
-        if known >= depth:
-            return np.argsort(rank, kind="stable")
         pair = rank << 32 | np.roll(rank, -known)
         order = np.argsort(pair)
-        steps = np.concatenate([[0], np.diff(pair[order]) != 0])
-        rank = np.empty(len(ids), np.int64)
-        rank[order] = np.cumsum(steps)
         known *= 2
+        if known >= depth:
+            return order
+        rank = np.empty(len(ids), np.int64)
+        rank[order] = np.cumsum(np.concatenate([[0], np.diff(pair[order]) != 0]))
 
 
 class Side:
