@@ -66,5 +66,5 @@ def staged(df: DataFrame, purpose: str = "staged") -> DataFrame:
     column pruning, and a lost executor recomputes nothing before it.
     """
     path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
