@@ -45,3 +45,20 @@ def one_edit_pairs(df: DataFrame, id_col: str, text: str, block: Sequence[str] =
     checked = pairs.join(left, "id_a").join(right, "id_b") \
         .withColumn("distance", F.levenshtein("_ta", "_tb").cast("int"))
     return checked.where(F.col("distance") <= 1).select(*block, "id_a", "id_b", "distance")
+
+
+def one_edit_matches(left: DataFrame, right: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
+    """Pairs of a ``text`` of ``left`` and one of ``right`` within ``block`` that are at most one edit apart.
+
+    Returns ``block``, both as ``<text>_a`` and ``<text>_b``, and ``distance``.
+    Each side's texts are only compared with the other side's.
+    """
+    def keys(df: DataFrame, side: str) -> DataFrame:
+        whole = f"array(named_struct('key', `{text}`, 'pos', 0))"
+        return df.select(*block, text).distinct().select(
+            *block, F.col(text).alias(f"{text}_{side}"), F.inline(F.expr(f"concat({whole}, {DELETIONS.format(c=f'`{text}`')})"))) \
+            .withColumnRenamed("pos", f"pos_{side}")
+
+    found = keys(left, "a").join(keys(right, "b"), [*block, "key"]).where("pos_a = pos_b or pos_a = 0 or pos_b = 0") \
+        .select(*block, f"{text}_a", f"{text}_b").distinct()
+    return found.withColumn("distance", F.levenshtein(f"{text}_a", f"{text}_b").cast("int")).where("distance <= 1")

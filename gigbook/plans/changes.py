@@ -1,4 +1,4 @@
-"""Jobs that correct stored rows: merging a log, folding band names, taking out orphans.
+"""Jobs that correct stored rows: merging a log, folding band names, taking out orphans, setting countries.
 
 Stored data files are never changed. A job finds the files that hold a row to
 change, writes those files' rows anew, and commits all tables it touches at
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from gigbook import schema
 from gigbook.functions.text import fold_alias
 from gigbook.plans import load as ld
-from gigbook.plans.tables import table_path
+from gigbook.plans.reports import concerts_per_venue
+from gigbook.plans.tables import History, table_path
 from gigbook.session import fresh_work_dir, staged
 from gigbook.sources.log import read_log_table, split_fields
 from gigbook.sources.store import TableStore
 
 NEW_VALUES = ("dateformat", "otherbands", "canceled", "price_boxoffice", "price_preselling")
+# Two letters after a slash at the end of a city's name: its country, as in "Name/CH".
+COUNTRY_SUFFIX = r"(?U)/([A-Za-z]{2})\s*\z"
 ORPHANS = {"venue_orphans": schema.VENUE, "concert_orphans": schema.CONCERT}
 
 
@@ -156,6 +159,29 @@ def quarantine_orphans(store: TableStore) -> tuple[TableStore, DataFrame]:
     return store, parts[0].unionByName(parts[1])
 
 
+# --- countries of cities abroad ---------------------------------------------------
+
+def set_countries(store: TableStore) -> TableStore:
+    """Give each city the country that its name ends with. Loads store every city under the home country."""
+    suffix = F.upper(F.regexp_extract("name", COUNTRY_SUFFIX, 1))
+    country = F.when(suffix != "", suffix).otherwise(F.col("country"))
+    wrong = staged(store.table("city").where(~country.eqNullSafe(F.col("country"))).select("id"), "cities-to-correct")
+    if wrong.isEmpty():
+        return store
+    old = rows_to_rewrite(store, "city", wrong)
+    return store.commit(replace={"city": old.rows.withColumn("country", country)}, keep={"city": old.other_files})
+
+
+def count_countries(h: History) -> DataFrame:
+    """Cities and concerts per country; concerts are counted per venue before any join."""
+    cities = h.city.where("country is not null").select(F.col("id").alias("cityid"), "country").distinct()
+    venues = h.venue.select(F.col("id").alias("venueid"), "cityid").join(cities, "cityid").select("venueid", "country").distinct()
+    counts = concerts_per_venue(History(h.city, h.venue, h.band, h.concerts())).join(venues, "venueid") \
+        .groupBy("country").agg(F.sum("n").alias("n_concerts"), F.sum("held").alias("n_held"))
+    return cities.groupBy("country").agg(F.count(F.lit(1)).alias("n_cities")).join(counts, "country", "left") \
+        .fillna(0, ["n_concerts", "n_held"])
+
+
 # --- functions of (spark, folder) -----------------------------------------------
 
 def _store(spark: SparkSession, folder: str) -> TableStore:
@@ -175,3 +201,8 @@ def band_alias_merge_at(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_orphans_at(spark: SparkSession, folder: str) -> DataFrame:
     """Take out venues and concerts that point to nothing; returns their ids."""
     return quarantine_orphans(_store(spark, folder))[1]
+
+
+def city_countries_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Set the countries of cities abroad; returns the cities and concerts of each country."""
+    return count_countries(ld.history_of(set_countries(_store(spark, folder))))

@@ -1,7 +1,8 @@
 """The band graph: bands are nodes, sharing a bill joins two bands.
 
 Co-billings come from each concert's set of distinct known band ids.
-``band_cooccurrence`` counts every pair on a bill; the component search
+``band_cooccurrence`` counts every pair on a bill, ``frequent_lineups`` finds
+larger groups that keep sharing bills. The component search
 needs only a spanning star per bill (each band linked to the bill's
 smallest id), which has the same connectivity with one edge per band.
 """
@@ -11,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigbook.operators.arrays import decode_array
 from gigbook.operators.graph import connected_components, shortest_path_counts
+from gigbook.operators.itemsets import closed_sets
 from gigbook.plans.reports import band_mention_counts
 from gigbook.plans.tables import History
+from gigbook.session import staged
 
 
 def billed(h: History) -> DataFrame:
@@ -25,10 +29,14 @@ def billed(h: History) -> DataFrame:
 
 def band_pairs(h: History) -> DataFrame:
     """``(band_a, band_b, n)``: bills sharing each pair, ``band_a < band_b``."""
-    a = billed(h).select("concert_id", F.col("band_id").alias("band_a"))
-    b = billed(h).select("concert_id", F.col("band_id").alias("band_b"))
-    return a.join(b, "concert_id").where(F.col("band_a") < F.col("band_b")) \
-        .groupBy("band_a", "band_b").agg(F.count(F.lit(1)).alias("n"))
+    # Pairs are made inside each row and counted before the few distinct ones meet the bands.
+    bands = F.array_distinct("otherbands")
+    pairs = F.flatten(F.transform(bands, lambda a: F.transform(
+        F.filter(bands, lambda b: a < b), lambda b: F.struct(a.alias("band_a"), b.alias("band_b")))))
+    counts = h.concerts().select(F.inline(pairs)).groupBy("band_a", "band_b").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("band_a", "band_b"):
+        counts = counts.join(h.band.select(F.col("id").alias(side)), side, "left_semi")
+    return counts.select("band_a", "band_b", "n")
 
 
 def band_cooccurrence(h: History) -> DataFrame:
@@ -39,6 +47,20 @@ def band_cooccurrence(h: History) -> DataFrame:
         .select("band_a", "band_b", "name_a", "name_b", "n")
 
 
+def frequent_lineups(h: History, least_bands: int = 3, least_concerts: int = 3) -> DataFrame:
+    """Groups of bands that stood together on several bills, as bands on tour together do.
+
+    A smaller group has a row of its own only if it shared more concerts than
+    each larger one around it.
+    """
+    bills = billed(h).groupBy(F.col("concert_id").alias("id")).agg(F.collect_set("band_id").alias("items"))
+    dated = bills.join(h.concerts().select("id", F.col("dateofconcert").alias("low"), F.col("dateofconcert").alias("high")), "id")
+    sets = staged(closed_sets(dated, least_bands, least_concerts), "lineups")
+    names = decode_array(sets, "items", "items", h.bands(), "names")
+    return sets.join(names, "items").select(F.col("items").alias("band_ids"), "names", F.col("n").cast("bigint").alias("n_concerts"),
+                                            F.col("low").alias("first_date"), F.col("high").alias("last_date"))
+
+
 def star_edges(h: History) -> DataFrame:
     """Each billed band linked to the smallest known band id of its bill."""
     items = billed(h)
@@ -75,6 +97,11 @@ def band_cooccurrence_at(spark: SparkSession, folder: str) -> DataFrame:
     return band_cooccurrence(History.read(spark, folder))
 
 
+def frequent_lineups_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of three or more bands that shared three or more concerts."""
+    return frequent_lineups(History.read(spark, folder))
+
+
 def band_components_at(spark: SparkSession, folder: str) -> DataFrame:
     return band_components(History.read(spark, folder))
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ QUARANTINE = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+UNDONE = "undone"  # the state of a load that was taken back
+
 
 @dataclass
 class LoadPlan:
@@ -148,6 +151,7 @@ def new_store(spark: SparkSession, root: str, folder: str | None = None,
 @dataclass
 class LoadResult:
     store: TableStore
+    load_id: str             # names the load, for taking it back
     concerts: DataFrame      # the appended concert rows
     first_error: DataFrame   # at most one row: line_no, error (and file) of the first bad line
 
@@ -259,7 +263,7 @@ def _load(store: TableStore, fields: DataFrame, entry: dict) -> LoadResult:
         if entry["mode"] == "quarantine" and "line" in also else None
     rows = loadable(checked, stop, entry["mode"]).drop(*also)
     store = _write_plan(store, entry, rows, history_of(store.at(entry["base_version"])), quarantine)
-    return LoadResult(store, _appended_concerts(store, entry["id"]), _error_row(store, entry["id"]))
+    return LoadResult(store, entry["id"], _appended_concerts(store, entry["id"]), _error_row(store, entry["id"]))
 
 
 def _error_row(store: TableStore, load_id: str) -> DataFrame:
@@ -285,12 +289,52 @@ def resume_load(store: TableStore, fields: DataFrame, log_name: str, mode: str =
     tables the stopped run already committed are not written again. When
     the last load of this log completed, nothing is appended.
     """
-    mine = [e for e in _loads(store) if e["log"] == log_name]
+    mine = [e for e in _loads(store) if e["log"] == log_name and e["state"] != UNDONE]
     if not mine:
         return load_log(store, fields, log_name, mode)
     if mine[-1]["state"] != "completed":
         return _load(store, fields, mine[-1])
-    return LoadResult(store, _appended_concerts(store, mine[-1]["id"]), _error_row(store, mine[-1]["id"]))
+    return LoadResult(store, mine[-1]["id"], _appended_concerts(store, mine[-1]["id"]), _error_row(store, mine[-1]["id"]))
+
+
+def undo_load(store: TableStore, load_id: str) -> tuple[TableStore, DataFrame]:
+    """Take back one load: its concerts, and the cities, venues and bands that it created.
+
+    Rows that the concerts of other loads need stay, until those loads are taken
+    back too. All tables change in one commit. Every load's rows lie in data
+    folders of their own, so no other file is read or written for this. Returns the
+    store and ``(table_name, id)`` of each row removed. Lines that the load
+    set aside in the quarantine table stay there.
+    """
+    spark, loads = store.spark, {e["id"]: e for e in _loads(store)}
+    entry = loads.pop(load_id)
+    if entry["state"] == UNDONE:
+        return store, spark.createDataFrame([], "table_name string, id bigint")
+    if any(e["state"] not in ("completed", UNDONE) for e in [entry, *loads.values()]):
+        raise ValueError("a load hasn't ended; resume it first")
+    paths = {name: store.manifest["tables"][name]["paths"] for name in schema.HISTORY}
+    if any(entry["folders"][name] not in paths[name] for name in schema.HISTORY):
+        raise ValueError("the tables were rewritten after this load, so its rows can't be told apart any more")
+
+    def rows(name: str, folders: Sequence[str]) -> DataFrame:
+        return spark.read.schema(schema.HISTORY[name]).parquet(*folders) if folders else spark.createDataFrame([], schema.HISTORY[name])
+
+    others = rows("concert", [e["folders"]["concert"] for e in loads.values() if e["state"] == "completed" and e["folders"]["concert"] in paths["concert"]])
+    venues = others.select(F.col("venueid").alias("id")).distinct()
+    needed = {"venue": venues, "city": store.table("venue").join(venues, "id", "left_semi").select(F.col("cityid").alias("id")),
+              "band": others.select(F.explode("otherbands").alias("id")).distinct(), "concert": venues.limit(0)}
+    replace, keep, left, removed = {}, {}, {}, []
+    for name in schema.HISTORY_ORDER:
+        # What loads taken back earlier had to leave goes as well, once nothing needs it.
+        folders = [entry["folders"][name], *[e["folders"][name] for e in loads.values() if e["state"] == UNDONE and e["folders"][name] in paths[name]]]
+        made = rows(name, folders)
+        left[name] = store.new_folder(name)
+        replace[name] = made.join(needed[name], "id", "left_semi")
+        keep[name] = [p for p in paths[name] if p not in folders]
+        removed.append(made.join(needed[name], "id", "left_anti").select(F.lit(name).alias("table_name"), "id"))
+    # Rows left behind are this load's from now on.
+    undone = {**entry, "state": UNDONE, "folders": left}
+    return store.commit(replace=replace, keep=keep, folders=left, meta=_record(store, undone)), reduce(DataFrame.unionByName, removed)
 
 
 def clear_tables(store: TableStore) -> TableStore:

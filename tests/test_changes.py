@@ -133,3 +133,16 @@ def _text(spark, data_dir, work):
     with open(f"{work}/log.csv", "w", encoding="utf-8", newline="") as f:
         f.writelines(r.line + "\n" for r in rows if '"' not in r.line)
     return f"{work}/log.csv"
+
+
+def test_countries_come_from_the_names(spark, work):
+    cities = [(1, "Ulm", "DE"), (2, "Wien/AT", "DE"), (3, "Graz//at  ", "DE"), (4, "Ort/CHE", "DE"), (5, "Bern/CH/x", "DE"), (6, "Lyon/fr", "FR"), (7, "/é1", "DE")]
+    venues = [(1, "Saal", 1), (2, "Saal", 2), (3, "Saal", 3), (4, "Saal", 99)]
+    concerts = [concert(1, "1990-01-01", 2, []), concert(1, "1990-01-01", 2, []), concert(2, "1990-01-01", 3, [], True),
+                concert(3, "1990-01-01", 1, []), concert(4, "1990-01-01", 4, []), concert(5, "1990-01-01", 98, [])]
+    made = ld.new_store(spark, f"{work}/store", write_folder(spark, f"{work}/in", city=cities, venue=venues, concert=concerts))
+    new = changes.set_countries(made)
+    assert [r[2] for r in rows_of(new.table("city"))] == ["DE", "AT", "AT", "DE", "DE", "FR", "DE"]
+    assert [r[:2] for r in rows_of(new.table("city"))] == [c[:2] for c in cities]
+    assert rows_of(changes.count_countries(ld.history_of(new))) == [("AT", 2, 2, 1), ("DE", 4, 1, 1), ("FR", 1, 0, 0)]
+    assert changes.set_countries(new).version == new.version
