@@ -95,8 +95,10 @@ def test_undo_keeps_what_a_later_load_needs(spark, history, work):
     again, nothing = ld.undo_load(undone, first.load_id)
     assert nothing.count() == 0 and again.version == undone.version
     # Without the second load, nothing needs what the first had to leave.
-    assert tables(ld.undo_load(undone, second.load_id)[0]) == before
-    assert ld.resume_load(undone, split_fields(log_df(spark, FIRST)), "first").concerts.count() == 3
+    empty = ld.undo_load(undone, second.load_id)[0]
+    assert tables(empty) == before
+    # A load taken back has to be run anew, not resumed.
+    assert ld.resume_load(empty, split_fields(log_df(spark, FIRST)), "first").concerts.count() == 3
 
 
 def test_undo_after_a_load_of_nothing_and_after_a_stop(spark, history, work, monkeypatch):
