@@ -1,6 +1,8 @@
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import xxhash
 
 from gigbook.llm import sharding
 
@@ -21,6 +23,26 @@ def test_jump_hash_of_known_keys():
     assert sharding.jump_hash(np.array([2016238256797177309]), 11).tolist() == [3]
 
 
+def one_by_one(key, shards):
+    """The published loop for a single key."""
+    at, jump = 0, 0
+    while jump < shards:
+        at = jump
+        key = (key * 2862933555777941757 + 1) % 2**64
+        jump = int((at + 1) * (2**31 / ((key >> 33) + 1)))
+    return at
+
+
+def test_every_row_against_a_plain_loop(documents):
+    texts = {i: "é\U0001f600 text "[:i % 9] * i for i in range(-150, 150)}
+    rows = sharding.shard_documents(documents(list(texts.items())), 7).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text, key = texts[r.doc_id].encode(), xxhash.xxh64_intdigest(r.doc_id.to_bytes(8, "little", signed=True), seed=42)
+        assert (r["size"], r.text_crc32) == (len(text) + 16, zlib.crc32(text))
+        assert (r.shard, r.grown_shard) == (one_by_one(key, 7), one_by_one(key, 8))
+
+
 def test_slots_have_no_gaps(odd):
     rows = sharding.shard_documents(odd, 3).collect()
     assert len(rows) == 12
