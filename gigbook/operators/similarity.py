@@ -7,6 +7,10 @@ deleted from each. So every string emits itself and its one-character
 deletions (with the position); equal keys meet in a join, and only
 strings sharing a key are compared. The candidates are then checked with
 ``levenshtein``.
+
+All joins are merge joins. Spark judges a side by its size before each string
+becomes as many rows as it has characters, and would broadcast those rows, which
+the driver has to hold.
 """
 
 from __future__ import annotations
@@ -33,16 +37,16 @@ def one_edit_pairs(df: DataFrame, id_col: str, text: str, block: Sequence[str] =
     a = full.select(*block, F.col(id_col).alias("a"), "key")
     everything = full.unionByName(dels)
     b = everything.select(*block, F.col(id_col).alias("b"), "key")
-    whole_match = a.join(b, [*block, "key"]).where(F.col("a") != F.col("b")).select(*block, "a", "b")
+    whole_match = a.join(b.hint("merge"), [*block, "key"]).where(F.col("a") != F.col("b")).select(*block, "a", "b")
     da = dels.select(*block, F.col(id_col).alias("a"), "key", "pos")
     db = dels.select(*block, F.col(id_col).alias("b"), "key", "pos")
-    same_spot = da.join(db, [*block, "key", "pos"]).where(F.col("a") < F.col("b")).select(*block, "a", "b")
+    same_spot = da.join(db.hint("merge"), [*block, "key", "pos"]).where(F.col("a") < F.col("b")).select(*block, "a", "b")
     pairs = whole_match.unionByName(same_spot).select(
         *block, F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b")).distinct()
     texts = base.select(id_col, text)
     left = texts.select(F.col(id_col).alias("id_a"), F.col(text).alias("_ta"))
     right = texts.select(F.col(id_col).alias("id_b"), F.col(text).alias("_tb"))
-    checked = pairs.join(left, "id_a").join(right, "id_b") \
+    checked = pairs.join(left.hint("merge"), "id_a").join(right.hint("merge"), "id_b") \
         .withColumn("distance", F.levenshtein("_ta", "_tb").cast("int"))
     return checked.where(F.col("distance") <= 1).select(*block, "id_a", "id_b", "distance")
 
@@ -59,6 +63,6 @@ def one_edit_matches(left: DataFrame, right: DataFrame, text: str, block: Sequen
             *block, F.col(text).alias(f"{text}_{side}"), F.inline(F.expr(f"concat({whole}, {DELETIONS.format(c=f'`{text}`')})"))) \
             .withColumnRenamed("pos", f"pos_{side}")
 
-    found = keys(left, "a").join(keys(right, "b"), [*block, "key"]).where("pos_a = pos_b or pos_a = 0 or pos_b = 0") \
+    found = keys(left, "a").join(keys(right, "b").hint("merge"), [*block, "key"]).where("pos_a = pos_b or pos_a = 0 or pos_b = 0") \
         .select(*block, f"{text}_a", f"{text}_b").distinct()
     return found.withColumn("distance", F.levenshtein(f"{text}_a", f"{text}_b").cast("int")).where("distance <= 1")

@@ -23,7 +23,7 @@ from gigbook.session import fresh_work_dir, staged
 def with_folded(df: DataFrame, name: str = "name") -> DataFrame:
     """Add ``folded``, computed once per distinct name."""
     distinct = df.select(name).distinct().withColumn("folded", fold_name(name))
-    return df.join(distinct, name)
+    return df.join(distinct.hint("merge"), name)
 
 
 def name_variants(h: History) -> DataFrame:
@@ -43,8 +43,8 @@ def similar_venue_names(h: History) -> DataFrame:
     venues = with_folded(h.venue.where(~F.col("name").startswith("?")).select("id", "name", "cityid"))
     pairs = one_edit_pairs(venues.dropDuplicates(["id"]), "id", "folded", block=["cityid"])
     names = h.venue.dropDuplicates(["id"]).select("id", "name")
-    out = pairs.join(names.select(F.col("id").alias("id_a"), F.col("name").alias("name_a")), "id_a") \
-        .join(names.select(F.col("id").alias("id_b"), F.col("name").alias("name_b")), "id_b")
+    out = pairs.join(names.select(F.col("id").alias("id_a"), F.col("name").alias("name_a")).hint("merge"), "id_a") \
+        .join(names.select(F.col("id").alias("id_b"), F.col("name").alias("name_b")).hint("merge"), "id_b")
     return out.where(F.col("name_a") != F.col("name_b")).select(
         "cityid", "id_a", "id_b", "name_a", "name_b", "distance")
 

@@ -52,7 +52,8 @@ def suggest_names(h: History, fields: DataFrame) -> DataFrame:
     """New names in a log that are at most one edit from a stored name of the same kind.
 
     Names are compared in their folded form, venues only within their city.
-    Placeholders for unknown venues are left out.
+    Placeholders for unknown venues are left out. Names are joined by merging:
+    their files are small, but not what the driver would hold to broadcast them.
     """
     lines = staged(type_rows(fields).select("line_no", "city", "venue", "bands"), "log-names")
     count = [F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no")]
@@ -64,7 +65,7 @@ def suggest_names(h: History, fields: DataFrame) -> DataFrame:
     city_ids = id_per_key(h.city, ["name"]).select(F.col("name").alias("city"), F.col("id").alias("cityid"))
     in_log = {
         "city": lines.groupBy(F.col("city").alias("name")).agg(*count).withColumn("cityid", no_city),
-        "venue": real(lines.groupBy("city", F.col("venue").alias("name")).agg(*count)).join(city_ids, "city").drop("city"),
+        "venue": real(lines.groupBy("city", F.col("venue").alias("name")).agg(*count)).join(city_ids.hint("merge"), "city").drop("city"),
         "band": lines.select("line_no", F.explode(F.array_distinct("bands")).alias("name")).groupBy("name").agg(*count)
         .withColumn("cityid", no_city),
     }
@@ -76,10 +77,10 @@ def suggest_names(h: History, fields: DataFrame) -> DataFrame:
         return rows.withColumn("block", F.concat_ws("/", "table_name", "cityid"))
 
     known = staged(with_folded(together(stored).select("block", "name").distinct()), "stored-names")
-    new = staged(with_folded(together(in_log).join(known, ["block", "name"], "left_anti")), "new-names")
+    new = staged(with_folded(together(in_log).join(known.hint("merge"), ["block", "name"], "left_anti")), "new-names")
     return new.withColumnRenamed("folded", "folded_a") \
-        .join(one_edit_matches(new, known, "folded", ["block"]), ["block", "folded_a"]) \
-        .join(known.select("block", F.col("name").alias("stored_name"), F.col("folded").alias("folded_b")), ["block", "folded_b"]) \
+        .join(one_edit_matches(new, known, "folded", ["block"]).hint("merge"), ["block", "folded_a"]) \
+        .join(known.select("block", F.col("name").alias("stored_name"), F.col("folded").alias("folded_b")).hint("merge"), ["block", "folded_b"]) \
         .select("table_name", "cityid", F.col("name").alias("log_name"), "stored_name", "distance", "n_lines", "first_line_no")
 
 

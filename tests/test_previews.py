@@ -6,8 +6,10 @@ import os
 import pytest
 
 from gigbook import schema
+from gigbook.operators.similarity import one_edit_matches
 from gigbook.plans import load as ld
 from gigbook.plans import previews
+from gigbook.plans.names import similar_venue_names
 from gigbook.plans.tables import History, log_fields
 from gigbook.sources.log import split_fields
 from helpers import d, log_df, rows_of, write_folder
@@ -74,6 +76,14 @@ def test_misspelt_names(spark, history):
     ], key=repr)
 
 
+def test_names_are_not_broadcast(spark, history):
+    """The driver would have to hold them, and each has a row for every character when they are compared."""
+    log = split_fields(log_df(spark, ["01.01.1990\tUlm\tKelle\tSol\t\t\t\t\t"]))
+    names = spark.createDataFrame([(1, "Keller"), (1, "Kelle")], "block int, name string")
+    for found in (previews.suggest_names(history, log), one_edit_matches(names, names, "name", ["block"]), similar_venue_names(history)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 FIRST = ["01.01.1990\tUlm\tSaal\tSolo, Neu\t\t\t\t\t", "02.01.1990\tBonn\tHalle\tNeu, Eins\t\t\t\t\t", "03.01.1990\tTrier\tTor\tEins\t\t\t\t\t"]
 SECOND = ["04.01.1990\tBonn\tHalle\tNeu, Zwei\t\t\t\t\t", "05.01.1990\tTrier\tBad\tZwei\t\t\t\t\t"]
 
