@@ -119,7 +119,7 @@ def top_bands_after_load_at(spark: SparkSession, folder: str) -> DataFrame:
 def write_reports(h: History, spark: SparkSession, out: str) -> dict[str, str]:
     """Write the listing and both rankings as UTF-8 text files under ``out``."""
     lines = {
-        "listing": reports.listing_lines(h, spark),
+        "listing": reports.listing_document(h),
         "cities": reports.ranking_lines(reports.top_cities(h), schema.CITY_TITLE),
         "bands": reports.ranking_lines(reports.top_bands(h), schema.BAND_TITLE),
     }

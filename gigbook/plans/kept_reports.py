@@ -64,9 +64,9 @@ def update_reports(kept: TableStore, h: History, concerts: DataFrame, version: i
                      "waiting": fresh.concert.join(waiting, "id", "left_semi")},
             append={"listed": reports.shown(complete)}, meta={"version": version})
     some = History(h.city, h.venue, h.band, kept.table("waiting"))
-    rows = kept.table("listed").unionByName(reports.shown(some))
+    rows = kept.table("listed").unionByName(staged(reports.shown(some), "waiting-rows"))
     lines = {
-        "listing": reports.document_of(staged(reports.newest_first(rows), "listing")),
+        "listing": reports.document_of(rows),
         "cities": reports.ranking_lines(reports.top_cities(h, per_venue=kept.table("venue_counts")), schema.CITY_TITLE),
         "bands": reports.ranking_lines(reports.top_bands(h, per_band=kept.table("band_counts")), schema.BAND_TITLE),
     }

@@ -100,9 +100,10 @@ class LoadPlanner:
         pair_ids = resolve(self._pairs_with_city(new_city).withColumnRenamed("venue", "name"), self.h.venue,
                            new_venue, ["name", "cityid"], "venueid") \
             .select("city", F.col("name").alias("venue"), "venueid")
-        facts = self.rows.join(pair_ids, ["city", "venue"]).join(self.band_lists(new_band), "line_no", "left")
-        numbered = number_rows(facts, [F.col("line_no")], [range_bucket("line_no")], "id", next_id(self.h.concert))
-        return numbered.select(
+        # Numbered before the band lists are joined, so the lists needn't be shuffled for it.
+        numbered = number_rows(self.rows.join(pair_ids, ["city", "venue"]), [F.col("line_no")], [range_bucket("line_no")],
+                               "id", next_id(self.h.concert))
+        return numbered.join(self.band_lists(new_band), "line_no", "left").select(
             "id", "dateofconcert", "dateformat", "venueid", "otherbands", "canceled",
             "price_boxoffice", "price_preselling", F.lit(schema.DEFAULT_CURRENCY).alias("currency"), *keep,
         )

@@ -194,44 +194,43 @@ def year_sections(h: History, spark: SparkSession) -> DataFrame:
 
 def listing_lines(h: History, spark: SparkSession) -> DataFrame:
     """The listing document as ``(line_no, line)``."""
-    return document_of(staged(listing(h), "listing"))
+    lines = listing_document(h)
+    return number_rows(lines, order=[F.col(c) for c in lines.columns if c != "line"],
+                       buckets=[Bucket(F.col("day")), range_bucket("nth", ID_BUCKET_WIDTH)], name="line_no").select("line_no", "line")
 
 
-def document_of(numbered: DataFrame) -> DataFrame:
-    """The document of a staged listing.
+def listing_document(h: History) -> DataFrame:
+    """The listing document of a history, in the form of ``document_of``."""
+    return document_of(staged(shown(h), "listing"))
+
+
+def document_of(rows: DataFrame) -> DataFrame:
+    """The document of the listing's stored rows, which may be in any order: each ``line``, after the columns that sort it.
 
     A sentence with the held total, an empty line, two header lines, then
-    the rows under one-cell bold year headings, then one empty line.
+    the rows newest first under one-cell bold year headings, then one empty line.
+
+    A line's place follows from its concert's date, id and year label, so lines
+    needn't be numbered to be sorted, and only narrow columns go through the
+    window that finds the headings.
     """
-    sections = year_headings(numbered)
-    row_no = F.lit(4) + F.col("seq") + F.col("section")
-    body = numbered.join(sections, "seq").select(
-        F.explode(F.array(
-            F.when(F.col("starts") == 1, F.struct((row_no - 1).alias("line_no"),
-                                                  F.concat(F.lit("| **"), F.col("year"), F.lit("** |")).alias("line"))),
-            F.struct(row_no.alias("line_no"),
-                     fx.table_line("date_text", "city", "venue", "bands", "status").alias("line")),
-        )).alias("l")
-    ).where(F.col("l").isNotNull()).select("l.*")
-    totals = numbered.agg(
-        F.count_if(~F.col("canceled")).alias("held"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    n_sections = sections.agg(F.coalesce(F.max("section"), F.lit(0))).scalar()
-    spark_ = numbered.sparkSession
-    head = spark_.createDataFrame(
-        [(1, ""), (2, ""), (3, schema.LISTING_HEADER), (4, schema.LISTING_RULE)], "line_no bigint, line string")
-    head = head.withColumn(
-        "line",
-        F.when(F.col("line_no") == 1,
-               F.format_string(schema.LISTING_TOTAL.replace("{n}", "%d"), totals.select("held").scalar()))
-        .otherwise(F.col("line")),
-    )
-    tail = spark_.range(1).select(
-        (F.lit(5) + totals.select("rows").scalar() + n_sections).cast("bigint").alias("line_no"),
-        F.lit("").alias("line"),
-    )
-    return head.unionByName(body.select(F.col("line_no").cast("bigint"), "line")).unionByName(tail)
+    placed = rows.where("dateofconcert is not null and id is not null").select(
+        (-F.unix_date("dateofconcert")).alias("day"), (-F.col("id")).alias("nth"), fx.year_label("date_text").alias("year"),
+        F.lit(1).alias("below"), fx.table_line("date_text", "city", "venue", "bands", "status").alias("line"), "canceled")
+    order = ["day", "nth", "year"]
+    headings = previous_value(
+        placed.select(*order), F.col("year"), [F.col(c) for c in order], F.struct(*order),
+        [Bucket(F.col("day")), range_bucket("nth", ID_BUCKET_WIDTH)], "before",
+    ).where("before is null or before != year").select(
+        *order, F.lit(0).alias("below"), F.concat(F.lit("| **"), F.col("year"), F.lit("** |")).alias("line"))
+    held = placed.agg(F.count_if(~F.col("canceled"))).scalar()
+    first, last = -(1 << 31), (1 << 31) - 1  # days before and after all others
+    fixed = rows.sparkSession.createDataFrame(
+        [(first, 1, "", 0, ""), (first, 2, "", 0, ""), (first, 3, "", 0, schema.LISTING_HEADER), (first, 4, "", 0, schema.LISTING_RULE),
+         (last, 1, "", 0, "")], "day int, nth bigint, year string, below int, line string",
+    ).withColumn("line", F.when((F.col("day") == first) & (F.col("nth") == 1), F.format_string(schema.LISTING_TOTAL.replace("{n}", "%d"), held))
+                 .otherwise(F.col("line")))
+    return fixed.unionByName(headings).unionByName(placed.drop("canceled"))
 
 
 def ranking_lines(top: DataFrame, title: str) -> DataFrame:

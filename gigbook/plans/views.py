@@ -52,7 +52,7 @@ def _written(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
 
 
 def listing_report_at(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(spark, reports.listing_lines(History.read(spark, folder), spark), "listing")
+    return _written(spark, reports.listing_document(History.read(spark, folder)), "listing")
 
 
 def listing_report_by_year_at(spark: SparkSession, folder: str) -> DataFrame:

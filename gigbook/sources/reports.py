@@ -29,13 +29,13 @@ def _join(spark: SparkSession, folder, path: str) -> None:
 
 
 def write_document(spark: SparkSession, lines: DataFrame, path: str) -> str:
-    """Write ``(line_no, line)`` rows as one text file at ``path``, in place of an earlier document.
+    """Write each ``line``, sorted by the columns beside it, such as ``line_no``, as one text file at ``path``, in place of an earlier document.
 
     Lines are sorted by a range shuffle and every range is written by its own
     task. Only the copy of their bytes into one file is serial.
     """
     parts = f"{path.rpartition('/')[0]}/_parts-{uuid.uuid4().hex}"
-    lines.orderBy("line_no").select(F.col("line").cast("string")).write.option("encoding", "UTF-8").text(parts)
+    lines.orderBy(*[c for c in lines.columns if c != "line"]).select(F.col("line").cast("string")).write.option("encoding", "UTF-8").text(parts)
     fs, folder = file_system(spark, parts)
     _join(spark, folder, path)
     fs.delete(folder, True)

@@ -3,6 +3,8 @@
 from gigbook import schema
 from gigbook.plans import jobs, kept_reports
 from gigbook.plans import load as ld
+from gigbook.plans import reports
+from gigbook.plans.tables import History
 from gigbook.sources.log import split_fields
 from tests.helpers import d, log_df, rows_of, write_folder
 
@@ -55,3 +57,13 @@ def test_an_update_reads_no_stored_concert(spark, data_dir, monkeypatch):
     h.concert = None
     _, paths = kept_reports.update_reports(kept, h, loaded.concerts, loaded.store.version)
     assert set(paths) == set(jobs.DOCUMENTS) and schema.LISTING_HEADER in [r.line for r in jobs.read_reports(spark, paths).collect()]
+
+
+def test_the_listing_sorts_its_rows_in_one_shuffle(spark, work):
+    """The rows' text goes through the final sort only; what finds the headings carries dates, ids and year labels."""
+    folder = write_folder(spark, f"{work}/in", city=[(1, "Ulm", "DE")], venue=[(1, "Saal", 1)], band=[(1, "Eins")], concert=CONCERTS)
+    lines = reports.listing_document(History.read(spark, folder))
+    plan = lines.orderBy(*[c for c in lines.columns if c != "line"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan.partition("Window")[0]
+    assert [r.line for r in lines.orderBy(*[c for c in lines.columns if c != "line"]).collect()][4:] == [
+        "| **1992** |", "| 01.01.1992 | Ulm | Saal | null, Eins, null |  |", "| **1990** |", "| 01.01.1990 | Ulm | Saal | Eins |  |", ""]
