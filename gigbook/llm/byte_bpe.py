@@ -28,12 +28,30 @@ from gigbook.plans.tables import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
 NEVER = 1 << 60
-KEPT_WORDS = 300_000  # encoded words that a worker remembers
-KEPT_PIECES = 800_000  # and pieces of words
-KEPT_PAIRS = 500_000
+KEPT_WORDS = 100_000  # encoded words that a worker remembers, beside as many older ones
+KEPT_PIECES = 20_000  # and pieces of words
+KEPT_PAIRS = 250_000
 DTYPE = np.dtype("<u4")
 
 
+class Kept(dict):
+    """Remembers what ``find`` gives for ``most`` keys and up to as many older ones; those not asked for in a while are forgotten."""
+
+    def __init__(self, find: Callable, most: int) -> None:
+        super().__init__()
+        self.find, self.most, self.older = find, most, {}
+
+    def __missing__(self, key):
+        found = self.older.pop(key, None)
+        if found is None:
+            found = self.find(key)
+        if len(self) >= self.most:
+            self.older = self.copy()
+            self.clear()
+        self[key] = found
+        return found
+
+
 class PrefixTable:
     """Encodes pieces of bytes with a vocabulary of ``bytes: rank``."""
 
@@ -49,7 +67,7 @@ class PrefixTable:
                 below = node[0]
             node[1] = rank
         self.edges: dict[int, tuple[list[int], list[int]] | None] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits = Kept(lambda pair: self.follows(*pair), KEPT_PAIRS)
 
     def edge_tokens(self, token: int) -> tuple[list[int], list[int]] | None:
         """The tokens that begin and that end ``token`` while it is merged, shortest first; None if merging never makes it."""
@@ -71,14 +89,6 @@ class PrefixTable:
 
     def follows(self, left: int, right: int) -> bool:
         """Whether ``left`` and ``right``, side by side, are merged separately to the end."""
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) >= KEPT_PAIRS:
-                self.fits.clear()
-            known = self.fits[left, right] = self._apart(left, right)
-        return known
-
-    def _apart(self, left: int, right: int) -> bool:
         if self.edge_tokens(left) is None or self.edge_tokens(right) is None:
             return False
         ends, starts = self.edge_tokens(left)[1], self.edge_tokens(right)[0]
@@ -112,8 +122,8 @@ class PrefixTable:
                     continue
                 if start == 0:
                     found = self.edge_tokens(token) is not None
-                elif (found := fits.get((last[start - 1], token))) is None:
-                    found = self.follows(last[start - 1], token)
+                else:
+                    found = fits[last[start - 1], token]
                 if found:
                     last.append(token)
                     break
@@ -137,21 +147,6 @@ class PrefixTable:
         return [token] if token is not None else self.read(self.fill(piece))
 
 
-class Kept(dict):
-    """Remembers what ``find`` gives for a text; starts over when it holds ``most``."""
-
-    def __init__(self, find: Callable, most: int) -> None:
-        super().__init__()
-        self.find, self.most = find, most
-
-    def __missing__(self, key):
-        found = self.find(key)
-        if len(self) >= self.most:
-            self.clear()
-        self[key] = found
-        return found
-
-
 class WordCoder:
     """Encodes texts to ids, four bytes each, with ``encode_piece`` for a single piece of ``PATTERN``.
 

@@ -53,3 +53,12 @@ def test_columns_round_trip(odd):
 def test_a_missing_byte_is_an_error():
     with pytest.raises(ValueError):
         byte_bpe.PrefixTable({b"a": 0}).encode(b"ab")
+
+
+def test_what_is_in_use_stays_remembered():
+    found = []
+    kept = byte_bpe.Kept(lambda key: found.append(key) or key, 10)
+    for i in range(100):
+        assert kept["often"] == "often" and kept[i] == i
+        assert len(kept) + len(kept.older) <= 20
+    assert found.count("often") == 1
